@@ -39,8 +39,14 @@ def master_view(spark: SparkSession, source_dir: str, how: str = "inner") -> Dat
     current account.  Both sides are one row per id, so the join is a plain
     sort-merge (or broadcast, when AQE sees a small side).
     """
-    accounts = current_state(spark, source_dir, S.ACCOUNTS).select("account_id", "account_name", "is_group")
-    latest = D.latest_details(D.staged_details(spark, source_dir)).withColumnRenamed("userId", "account_id")
+    accounts = current_state(spark, source_dir, S.ACCOUNTS)
+    return join_master(accounts, D.latest_details(D.staged_details(spark, source_dir)), how)
+
+
+def join_master(accounts: DataFrame, latest_details: DataFrame, how: str = "inner") -> DataFrame:
+    """The 15-column master view from current account rows and latest details rows."""
+    accounts = accounts.select("account_id", "account_name", "is_group")
+    latest = latest_details.withColumnRenamed("userId", "account_id")
     return accounts.join(latest, "account_id", how).select(*MASTER_VIEW_COLUMNS)
 
 

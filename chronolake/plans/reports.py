@@ -12,6 +12,8 @@ the source tables; the tests compare the two.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,18 +30,45 @@ def current_state(spark: SparkSession, source_dir: str, spec: S.EntitySpec, clea
     return spec.cleaned(df) if clean else df
 
 
+StateFn = Callable[..., DataFrame]
+
+
+def source_state(spark: SparkSession, source_dir: str) -> StateFn:
+    """Current entity rows taken from the latest extract of the source tables."""
+
+    def state(spec: S.EntitySpec, clean: bool = False) -> DataFrame:
+        return current_state(spark, source_dir, spec, clean)
+
+    return state
+
+
+def history_state(histories: dict[str, DataFrame]) -> StateFn:
+    """Current entity rows taken from history tables (keyed by source table name);
+    history rows are already cleaned."""
+
+    def state(spec: S.EntitySpec, clean: bool = False) -> DataFrame:
+        hist = histories[spec.table]
+        return hist.where(F.col("is_current")).select(*spec.keys, *spec.history_cols)
+
+    return state
+
+
 def calendar(spark: SparkSession, source_dir: str) -> DataFrame:
     """The day dimension; fixed size (one row per day), hence broadcast."""
     return F.broadcast(read_table(spark, source_dir, "calendar"))
 
 
-def active_follows(spark: SparkSession, source_dir: str) -> DataFrame:
+def active_follows(state: StateFn, cal: DataFrame) -> DataFrame:
     """Current follows with status exactly 'active', placed on their calendar day."""
-    follows = current_state(spark, source_dir, S.FOLLOWS).where(F.col("status") == "active")
-    cal = calendar(spark, source_dir).select("time_id", "year", "month")
+    follows = state(S.FOLLOWS).where(F.col("status") == "active")
+    cal = cal.select("time_id", "year", "month")
     return follows.join(cal, follows.followed_at_time_id == cal.time_id)
 
 
+def _follows(spark, source_dir):
+    return active_follows(source_state(spark, source_dir), calendar(spark, source_dir))
+
+
 # ------------------------------------------------------------------ follows
 
 TOP_ACCOUNT_GROWTH_PER_YEAR_SQL = """
@@ -67,7 +96,12 @@ def top_account_growth_per_year(spark: SparkSession, source_dir: str) -> DataFra
     The per-year winner is a max over (count, -id) structs: a plain aggregate with
     map-side combining instead of a window over all of a year's accounts.
     """
-    counts = active_follows(spark, source_dir).groupBy("year", "followed_account_id").count()
+    return top_growth(_follows(spark, source_dir))
+
+
+def top_growth(follows: DataFrame) -> DataFrame:
+    """Per-year winner over active follows placed on their year."""
+    counts = follows.groupBy("year", "followed_account_id").count()
     best = counts.groupBy("year").agg(
         F.max(F.struct(F.col("count"), (-F.col("followed_account_id")).alias("neg_id"))).alias("b")
     )
@@ -93,7 +127,7 @@ WHERE f.status = 'active'
 
 def active_follows_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every current active follow edge with the year it was made."""
-    return active_follows(spark, source_dir).select(
+    return _follows(spark, source_dir).select(
         "year",
         F.col("followed_account_id").alias("followed"),
         F.col("follower_account_id").alias("follower"),
@@ -125,7 +159,7 @@ def cumulative_followers(spark: SparkSession, source_dir: str) -> DataFrame:
     Counts are reduced to one row per (account, year) before the window, so the
     window per account holds at most one row per calendar year.
     """
-    per_year = active_follows(spark, source_dir).groupBy("year", "followed_account_id").count()
+    per_year = _follows(spark, source_dir).groupBy("year", "followed_account_id").count()
     w = Window.partitionBy("followed_account_id").orderBy("year")
     return per_year.select("year", "followed_account_id", F.sum("count").over(w).cast("bigint").alias("total"))
 
@@ -151,7 +185,7 @@ FROM per_month
 
 def follows_monthly_growth(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly new active followers per account with a running total."""
-    per_month = active_follows(spark, source_dir).groupBy("followed_account_id", "year", "month").agg(
+    per_month = _follows(spark, source_dir).groupBy("followed_account_id", "year", "month").agg(
         F.count(F.lit(1)).alias("new_follows")
     )
     w = Window.partitionBy("followed_account_id").orderBy("year", "month")
@@ -200,9 +234,8 @@ def spend_by_quarter(advertisers: DataFrame, ads: DataFrame, cal: DataFrame) ->
 
 def advertiser_quarterly_spend(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ad spend in dollars and euros per advertiser name and quarter of ad creation."""
-    adv = current_state(spark, source_dir, S.ADVERTISERS)
-    ads = current_state(spark, source_dir, S.ADVERTISEMENTS)
-    return spend_by_quarter(adv, ads, calendar(spark, source_dir))
+    state = source_state(spark, source_dir)
+    return spend_by_quarter(state(S.ADVERTISERS), state(S.ADVERTISEMENTS), calendar(spark, source_dir))
 
 
 def advertiser_spend_all_versions(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -218,24 +251,26 @@ def advertiser_spend_all_versions(spark: SparkSession, source_dir: str) -> DataF
 # ------------------------------------------------------------------ posts
 
 
-def _post_children(spark: SparkSession, source_dir: str):
+def _post_children(state: StateFn):
     """Per-post child counts, each reduced to one row per post (or post and type)."""
-    reactions = current_state(spark, source_dir, S.REACTIONS, clean=True)
+    reactions = state(S.REACTIONS, clean=True)
     reacts = reactions.groupBy("post_id", "reaction_type").agg(F.count(F.lit(1)).alias("r"))
-    comments = current_state(spark, source_dir, S.COMMENTS).groupBy("post_id").agg(F.count(F.lit(1)).alias("c"))
-    links = current_state(spark, source_dir, S.POST_HASHTAG).groupBy("post_id").agg(F.count(F.lit(1)).alias("h"))
+    comments = state(S.COMMENTS).groupBy("post_id").agg(F.count(F.lit(1)).alias("c"))
+    links = state(S.POST_HASHTAG).groupBy("post_id").agg(F.count(F.lit(1)).alias("h"))
     return reacts, comments, links
 
 
-def _live_posts(spark: SparkSession, source_dir: str) -> DataFrame:
-    posts = current_state(spark, source_dir, S.POSTS, clean=True).where(F.col("is_deleted") == F.lit(False))
-    cal = calendar(spark, source_dir).select("time_id", "year", "month")
+def live_posts(state: StateFn, cal: DataFrame) -> DataFrame:
+    """Current posts not deleted, placed on their calendar month (NULL when unmatched)."""
+    posts = state(S.POSTS, clean=True).where(F.col("is_deleted") == F.lit(False))
+    cal = cal.select("time_id", "year", "month")
     return posts.join(cal, posts.created_at_time == cal.time_id, "left")
 
 
-def _popularity_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    reacts, comments, links = _post_children(spark, source_dir)
-    posts = _live_posts(spark, source_dir).select(
+def popularity_rows(state: StateFn, cal: DataFrame) -> DataFrame:
+    """One row per live post and reaction type with the true counts r, c and h."""
+    reacts, comments, links = _post_children(state)
+    posts = live_posts(state, cal).select(
         "year", "month", "post_id", "author_id", "visibility", "language_code"
     )
     return (
@@ -298,7 +333,10 @@ LEFT JOIN h ON p.post_id = h.post_id
 def post_popularity_score(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per live post and reaction type: reactions of that type, and the post's true
     comment and hashtag counts (never multiplied by one another)."""
-    rows = _popularity_rows(spark, source_dir)
+    return popularity_score(popularity_rows(source_state(spark, source_dir), calendar(spark, source_dir)))
+
+
+def popularity_score(rows: DataFrame) -> DataFrame:
     return rows.select(
         "year",
         "month",
@@ -316,7 +354,7 @@ def post_popularity_score(spark: SparkSession, source_dir: str) -> DataFrame:
 def post_popularity_fan_out(spark: SparkSession, source_dir: str) -> DataFrame:
     """The old report's multiplied counts, computed from the true counts instead of
     joining three child tables: each count is scaled by the other two (at least 1)."""
-    rows = _popularity_rows(spark, source_dir)
+    rows = popularity_rows(source_state(spark, source_dir), calendar(spark, source_dir))
 
     def at_least_one(c):
         return F.greatest(F.col(c), F.lit(1))
@@ -338,10 +376,10 @@ def post_popularity_fan_out(spark: SparkSession, source_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ hashtags
 
 
-def _tag_links(spark: SparkSession, source_dir: str) -> DataFrame:
+def tag_links(state: StateFn) -> DataFrame:
     """Current post-hashtag links with the cleaned tag text."""
-    links = current_state(spark, source_dir, S.POST_HASHTAG)
-    tags = current_state(spark, source_dir, S.HASHTAGS, clean=True).select("hashtag_id", "tag_text")
+    links = state(S.POST_HASHTAG)
+    tags = state(S.HASHTAGS, clean=True).select("hashtag_id", "tag_text")
     return links.join(tags, "hashtag_id")
 
 
@@ -389,10 +427,14 @@ def user_top_hashtags(spark: SparkSession, source_dir: str, top_ranks: int = 3)
     Ordered by count descending, then text; ties can keep more than three texts.
     The window per author runs over at most one row per distinct tag text.
     """
-    posts = current_state(spark, source_dir, S.POSTS).select("post_id", "author_id")
-    accounts = current_state(spark, source_dir, S.ACCOUNTS).select(F.col("account_id").alias("author_id"))
+    return top_hashtags(source_state(spark, source_dir), top_ranks)
+
+
+def top_hashtags(state: StateFn, top_ranks: int = 3) -> DataFrame:
+    posts = state(S.POSTS).select("post_id", "author_id")
+    accounts = state(S.ACCOUNTS).select(F.col("account_id").alias("author_id"))
     counts = (
-        _tag_links(spark, source_dir)
+        tag_links(state)
         .join(posts, "post_id")
         .join(accounts, "author_id")
         .groupBy("author_id", "tag_text")
@@ -436,6 +478,8 @@ GROUP BY 1, 2, 3
 
 def hashtag_monthly_usage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Live posts using each tag text per month of posting (distinct posts)."""
-    posts = _live_posts(spark, source_dir).where(F.col("time_id").isNotNull()).select("post_id", "year", "month")
-    pairs = _tag_links(spark, source_dir).join(posts, "post_id").select("tag_text", "year", "month", "post_id")
+    state = source_state(spark, source_dir)
+    posts = live_posts(state, calendar(spark, source_dir)).where(F.col("time_id").isNotNull())
+    posts = posts.select("post_id", "year", "month")
+    pairs = tag_links(state).join(posts, "post_id").select("tag_text", "year", "month", "post_id")
     return pairs.distinct().groupBy("tag_text", "year", "month").agg(F.count(F.lit(1)).alias("posts"))

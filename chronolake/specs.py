@@ -34,7 +34,6 @@ class EntitySpec:
     warn_rules: tuple[Rule, ...] = ()
     fail_rules: tuple[Rule, ...] = ()
     tracked: tuple[str, ...] | None = None
-    staging_keys: tuple[str, ...] | None = None
     id_key: str | None = None
     extra: dict = field(default_factory=dict)
 
@@ -42,11 +41,6 @@ class EntitySpec:
     def drop_rules(self) -> tuple[Rule, ...]:
         return tuple(Rule(f"{k} IS NOT NULL", f"{k} IS NOT NULL", DROP) for k in self.keys)
 
-    @property
-    def raw_keys(self) -> tuple[str, ...]:
-        """Key used when the raw layer collapses repeats."""
-        return self.staging_keys or self.keys
-
     def cleaned(self, df: DataFrame) -> DataFrame:
         return self.clean(df)
 
