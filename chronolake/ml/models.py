@@ -204,11 +204,12 @@ def fit(family: str, params: dict, train: DataFrame, prep: Preprocessing | None
             inputs = base.select("label", fourier.vector(FEATURES).alias(VECTOR))
         svc = LinearSVC(
             featuresCol=VECTOR, labelCol="label", regParam=1.0 / (params["C"] * n), standardization=False,
-            maxIter=1000, tol=1e-8,
-        ).fit(inputs)
+            maxIter=200, tol=1e-6,
+        ).fit(inputs.cache())
         margins = svc.transform(inputs).select("label", vector_to_array("rawPrediction")[1].alias("_margin"))
-        calibrator = LogisticRegression(featuresCol=VECTOR, labelCol="label", regParam=0.0, maxIter=200).fit(
+        calibrator = LogisticRegression(featuresCol=VECTOR, labelCol="label", regParam=0.0, maxIter=100).fit(
             _assemble(margins, ["_margin"])
         )
+        inputs.unpersist()
         return BotModel(family, params, svc, calibrator, fourier, prep)
     raise ValueError(f"unknown family {family}")

@@ -118,7 +118,7 @@ def json_kind(variant_type: F.Column) -> F.Column:
     """Kind of a JSON value from its variant type name."""
     t = F.upper(variant_type)
     return (
-        F.when(t.isNull() | (t == "NULL"), "null")
+        F.when(t.isNull() | t.isin("NULL", "VOID"), "null")
         .when(t.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), "integer")
         .when(t.rlike(r"^DECIMAL\(\d+,0\)$"), "integer")
         .when(t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT"), "decimal")

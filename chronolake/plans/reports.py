@@ -425,6 +425,7 @@ def user_top_hashtags(spark: SparkSession, source_dir: str, top_ranks: int = 3)
     """Per author, the tag texts in the top dense count ranks, as one string.
 
     Ordered by count descending, then text; ties can keep more than three texts.
+    NULL texts are counted and ranked but not listed.
     The window per author runs over at most one row per distinct tag text.
     """
     return top_hashtags(source_state(spark, source_dir), top_ranks)
@@ -444,8 +445,9 @@ def top_hashtags(state: StateFn, top_ranks: int = 3) -> DataFrame:
         "rk", F.dense_rank().over(Window.partitionBy("author_id").orderBy(F.desc("n")))
     ).where(F.col("rk") <= top_ranks)
     ordered = F.array_sort(F.collect_list(F.struct((-F.col("n")).alias("neg_n"), F.col("tag_text"))))
+    texts = F.filter(F.transform(ordered, lambda x: x["tag_text"]), lambda t: t.isNotNull())
     return ranked.groupBy(F.col("author_id").alias("account_id")).agg(
-        F.array_join(F.transform(ordered, lambda x: x["tag_text"]), ", ").alias("hashtags")
+        F.when(F.size(texts) > 0, F.array_join(texts, ", ")).alias("hashtags")
     )
 
 
