@@ -138,23 +138,24 @@ def _registry(spark, source_dir):
 
 
 def _latest(spark, source_dir) -> DataFrame:
-    return SEL.latest_run(spark, lambda: bot_features(spark, source_dir), _registry(spark, source_dir))
+    return SEL.latest_run(spark, bot_features(spark, source_dir), _registry(spark, source_dir))
 
 
 def grid_search_cv(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every candidate of the four grids with its 3-fold validation AUC and rank
-    within its family, from a fresh search (the winners are refitted and recorded)."""
+    within its family, from the latest search on these rows (run if missing); the
+    winners are refitted and recorded in the run table."""
     registry = _registry(spark, source_dir)
-    run_id = SEL.train_and_record(spark, bot_features(spark, source_dir), registry)
-    scores = spark.read.parquet(f"{registry}/cv_scores").where(F.col("run_id") == run_id)
+    run_ids = _latest(spark, source_dir).select("run_id").distinct()
+    scores = spark.read.option("mergeSchema", True).parquet(f"{registry}/cv_scores").join(F.broadcast(run_ids), "run_id")
     return scores.select("family", "params", "cv_roc_auc", F.col("rank").cast("int"))
 
 
 def model_run_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The append-only run table, after recording one more run."""
-    registry = _registry(spark, source_dir)
-    SEL.train_and_record(spark, bot_features(spark, source_dir), registry)
-    return SEL.run_table(spark, registry).select(
+    """The append-only run table: one row per family per run, earlier runs kept.
+    A run on these rows is recorded first if there is none."""
+    _latest(spark, source_dir)
+    return SEL.run_table(spark, _registry(spark, source_dir)).select(
         "run_id", "family", "params", "cv_roc_auc", "accuracy", "precision", "recall", "f1", "roc_auc",
         "average_precision", "model_path",
     )
