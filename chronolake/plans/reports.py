@@ -23,9 +23,17 @@ from chronolake.operators.dedup import drop_null_keys, one_row_per_key
 from chronolake.sources.tables import latest_extract, read_table
 
 
-def current_state(spark: SparkSession, source_dir: str, spec: S.EntitySpec, clean: bool = False) -> DataFrame:
-    """Latest extract of an entity's table, NULL keys dropped, one row per key."""
+def current_state(
+    spark: SparkSession, source_dir: str, spec: S.EntitySpec, clean: bool = False, columns=None
+) -> DataFrame:
+    """Latest extract of an entity's table, NULL keys dropped, one row per key.
+
+    Where rows sharing a key are copies, only the key and ``columns`` are read;
+    otherwise every column takes part in the fixed choice among conflicting rows.
+    """
     df = latest_extract(read_table(spark, source_dir, spec.table)).drop("extracted_at")
+    if columns is not None and spec.copies_per_key:
+        df = df.select(*spec.keys, *[c for c in columns if c not in spec.keys])
     df = one_row_per_key(drop_null_keys(df, spec.keys), spec.keys)
     return spec.cleaned(df) if clean else df
 
@@ -36,8 +44,8 @@ StateFn = Callable[..., DataFrame]
 def source_state(spark: SparkSession, source_dir: str) -> StateFn:
     """Current entity rows taken from the latest extract of the source tables."""
 
-    def state(spec: S.EntitySpec, clean: bool = False) -> DataFrame:
-        return current_state(spark, source_dir, spec, clean)
+    def state(spec: S.EntitySpec, clean: bool = False, columns=None) -> DataFrame:
+        return current_state(spark, source_dir, spec, clean, columns)
 
     return state
 
@@ -46,7 +54,7 @@ def history_state(histories: dict[str, DataFrame]) -> StateFn:
     """Current entity rows taken from history tables (keyed by source table name);
     history rows are already cleaned."""
 
-    def state(spec: S.EntitySpec, clean: bool = False) -> DataFrame:
+    def state(spec: S.EntitySpec, clean: bool = False, columns=None) -> DataFrame:
         hist = histories[spec.table]
         return hist.where(F.col("is_current")).select(*spec.keys, *spec.history_cols)
 
@@ -60,7 +68,7 @@ def calendar(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def active_follows(state: StateFn, cal: DataFrame) -> DataFrame:
     """Current follows with status exactly 'active', placed on their calendar day."""
-    follows = state(S.FOLLOWS).where(F.col("status") == "active")
+    follows = state(S.FOLLOWS, columns=["followed_at_time_id", "status"]).where(F.col("status") == "active")
     cal = cal.select("time_id", "year", "month")
     return follows.join(cal, follows.followed_at_time_id == cal.time_id)
 
@@ -235,7 +243,11 @@ def spend_by_quarter(advertisers: DataFrame, ads: DataFrame, cal: DataFrame) ->
 def advertiser_quarterly_spend(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ad spend in dollars and euros per advertiser name and quarter of ad creation."""
     state = source_state(spark, source_dir)
-    return spend_by_quarter(state(S.ADVERTISERS), state(S.ADVERTISEMENTS), calendar(spark, source_dir))
+    return spend_by_quarter(
+        state(S.ADVERTISERS, columns=["advertiser_name"]),
+        state(S.ADVERTISEMENTS, columns=["advertiser_id", "price_USD", "created_at_time"]),
+        calendar(spark, source_dir),
+    )
 
 
 def advertiser_spend_all_versions(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -253,9 +265,9 @@ def advertiser_spend_all_versions(spark: SparkSession, source_dir: str) -> DataF
 
 def _post_children(state: StateFn):
     """Per-post child counts, each reduced to one row per post (or post and type)."""
-    reactions = state(S.REACTIONS, clean=True)
+    reactions = state(S.REACTIONS, clean=True, columns=["post_id", "reaction_type"])
     reacts = reactions.groupBy("post_id", "reaction_type").agg(F.count(F.lit(1)).alias("r"))
-    comments = state(S.COMMENTS).groupBy("post_id").agg(F.count(F.lit(1)).alias("c"))
+    comments = state(S.COMMENTS, columns=["post_id"]).groupBy("post_id").agg(F.count(F.lit(1)).alias("c"))
     links = state(S.POST_HASHTAG).groupBy("post_id").agg(F.count(F.lit(1)).alias("h"))
     return reacts, comments, links
 
@@ -379,7 +391,7 @@ def post_popularity_fan_out(spark: SparkSession, source_dir: str) -> DataFrame:
 def tag_links(state: StateFn) -> DataFrame:
     """Current post-hashtag links with the cleaned tag text."""
     links = state(S.POST_HASHTAG)
-    tags = state(S.HASHTAGS, clean=True).select("hashtag_id", "tag_text")
+    tags = state(S.HASHTAGS, clean=True, columns=["tag_text"]).select("hashtag_id", "tag_text")
     return links.join(tags, "hashtag_id")
 
 

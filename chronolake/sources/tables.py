@@ -58,13 +58,28 @@ def with_extract_no(df: DataFrame, index: DataFrame | None = None, ts: str = EXT
     return df.join(F.broadcast(index.select(ts, "extract_no", "next_extracted_at")), ts)
 
 
+def newest_extract_time(df: DataFrame, ts: str = EXTRACTED_AT, instant=None):
+    """Newest extract time in microseconds since the epoch (at or before ``instant``).
+
+    One value reaches the driver, so the extract filter below is a literal that
+    Parquet can push down: row groups of older extracts are skipped by their
+    min/max statistics instead of being read and joined.
+    """
+    src = df if instant is None else df.where(F.col(ts) <= instant)
+    return src.agg(F.unix_micros(F.max(ts))).collect()[0][0]
+
+
 def latest_extract(df: DataFrame, ts: str = EXTRACTED_AT) -> DataFrame:
-    """Rows of the newest extract only.  The one-row maximum is broadcast."""
-    newest = df.agg(F.max(ts).alias("_newest"))
-    return df.join(F.broadcast(newest), F.col(ts) == F.col("_newest")).drop("_newest")
+    """Rows of the newest extract only."""
+    newest = newest_extract_time(df, ts)
+    if newest is None:
+        return df.limit(0)
+    return df.where(F.col(ts) == F.timestamp_micros(F.lit(newest)))
 
 
 def extract_as_of(df: DataFrame, instant, ts: str = EXTRACTED_AT) -> DataFrame:
     """Rows of the newest extract taken at or before ``instant`` (a Column)."""
-    newest = df.where(F.col(ts) <= instant).agg(F.max(ts).alias("_newest"))
-    return df.join(F.broadcast(newest), F.col(ts) == F.col("_newest")).drop("_newest")
+    newest = newest_extract_time(df, ts, instant)
+    if newest is None:
+        return df.limit(0)
+    return df.where(F.col(ts) == F.timestamp_micros(F.lit(newest)))

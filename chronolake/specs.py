@@ -9,7 +9,7 @@ load code.
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,7 +35,9 @@ class EntitySpec:
     fail_rules: tuple[Rule, ...] = ()
     tracked: tuple[str, ...] | None = None
     id_key: str | None = None
-    extra: dict = field(default_factory=dict)
+    # Rows sharing key and extract are copies, so a projection can be collapsed
+    # without reading the other columns.
+    copies_per_key: bool = False
 
     @property
     def drop_rules(self) -> tuple[Rule, ...]:
@@ -143,6 +145,7 @@ FOLLOWS = EntitySpec(
         not_null("followed_at_time_id"),
     ),
     tracked=("followed_at_time_id", "status"),
+    copies_per_key=True,
 )
 
 ADVERTISERS = EntitySpec(
@@ -157,6 +160,7 @@ ADVERTISERS = EntitySpec(
         not_null("billing_status"),
     ),
     id_key="advertiser_id",
+    copies_per_key=True,
 )
 
 ADVERTISEMENTS = EntitySpec(
@@ -186,6 +190,7 @@ ADVERTISEMENTS = EntitySpec(
         positive("price_USD"),
     ),
     id_key="advertisement_id",
+    copies_per_key=True,
 )
 
 POSTS = EntitySpec(
@@ -226,6 +231,7 @@ HASHTAGS = EntitySpec(
     clean=_clean_hashtags,
     warn_rules=(not_null("hashtag_id"), positive("hashtag_id"), not_null("first_use_time")),
     id_key="hashtag_id",
+    copies_per_key=True,
 )
 
 POST_HASHTAG = EntitySpec(
@@ -264,6 +270,7 @@ COMMENTS = EntitySpec(
     ),
     tracked=("comment_text", "status"),
     id_key="comment_id",
+    copies_per_key=True,
 )
 
 REACTIONS = EntitySpec(
@@ -281,6 +288,7 @@ REACTIONS = EntitySpec(
     ),
     tracked=("reaction_type",),
     id_key="reaction_id",
+    copies_per_key=True,
 )
 
 CALENDAR_COLS = ("date", "year", "month", "day", "quarter", "week_number", "half_year")
