@@ -29,7 +29,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chronolake.ml.features import FEATURES, ID, LABEL
+from chronolake.ml.features import FEATURES, LABEL
 from chronolake.ml.preprocess import Preprocessing
 
 VECTOR = "features_vec"
@@ -173,11 +173,29 @@ class BotModel:
         return cls(meta["family"], meta["params"], loader.load(f"{path}/model"), calibrator, fourier, prep)
 
 
+ROWS_PER_PARTITION = 250_000
+
+
+def sized(df: DataFrame, n_rows: int, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
+    """``df`` in about one partition per ``rows_per_partition`` rows.
+
+    Iterative learners run several jobs per iteration; many near-empty
+    partitions only add task overhead, while large inputs keep their parallelism.
+    """
+    target = max(1, math.ceil(n_rows / rows_per_partition))
+    current = df.rdd.getNumPartitions()
+    if current > target:
+        return df.coalesce(target)
+    if current < target:
+        return df.repartition(target)
+    return df
+
+
 def fit(family: str, params: dict, train: DataFrame, prep: Preprocessing | None = None) -> BotModel:
     """Fit one candidate on balanced, scaled training rows (features and label)."""
     label = F.col(LABEL).cast("double").alias("label")
-    base = train.select(*FEATURES, label)
-    n = max(train.count(), 1) if family in ("logistic", "svm") else None
+    n = max(train.count(), 1)
+    base = sized(train.select(*FEATURES, label), n)
     if family == "boosted_trees":
         est = GBTClassifier(
             featuresCol=VECTOR, labelCol="label", maxIter=params["trees"], maxDepth=params["depth"],

@@ -177,3 +177,18 @@ SELECT advertisement_id, _commit_timestamp AS extracted_at, unnest(
 FROM ({change_feed_sql(S.ADVERTISEMENTS, ADVERTISEMENT_RAW_COLUMNS)})
 WHERE _change_type <> 'update_preimage'
 """
+
+
+def _manifest(table: str) -> str:
+    keys = S.ENTITIES[table].keys
+    return (
+        f"SELECT '{table}' AS table_name, t.extracted_at AS ingest_time, t.rows_read, "
+        f"coalesce(k.rows_written, 0) AS rows_written "
+        f"FROM (SELECT extracted_at, count(*) AS rows_read FROM {table} GROUP BY 1) t "
+        f"LEFT JOIN (SELECT extracted_at, count(*) AS rows_written FROM "
+        f"(SELECT DISTINCT extracted_at, {', '.join(keys)} FROM {table} WHERE {_keys_ok(keys)}) GROUP BY 1) k "
+        f"USING (extracted_at)"
+    )
+
+
+BRONZE_LAYER_LOAD_SQL = "\nUNION ALL\n".join(_manifest(t) for t in SNAPSHOT_TABLES)

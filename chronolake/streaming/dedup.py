@@ -30,12 +30,15 @@ def first_seen(stream: DataFrame, key: str, ts: str, value_cols: Sequence[str],
     cols = [key, *value_cols, ts]
 
     def emit_once(key_value, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        batch = pd.concat(list(frames), ignore_index=True)
+        parts = list(frames)
         if state.exists:
             return
         state.update((True,))
-        earliest = batch.sort_values(ts, kind="stable").iloc[[0]][cols]
-        yield earliest.rename(columns={ts: seen_col})
+        batch = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+        row = batch.iloc[[int(batch[ts].to_numpy().argmin())]] if len(batch) > 1 else batch
+        out = row[cols]
+        out.columns = [*cols[:-1], seen_col]
+        yield out
 
     return (
         stream.where(stream[key].isNotNull())
