@@ -497,3 +497,44 @@ def hashtag_monthly_usage(spark: SparkSession, source_dir: str) -> DataFrame:
     posts = posts.select("post_id", "year", "month")
     pairs = tag_links(state).join(posts, "post_id").select("tag_text", "year", "month", "post_id")
     return pairs.distinct().groupBy("tag_text", "year", "month").agg(F.count(F.lit(1)).alias("posts"))
+
+
+# ------------------------------------------------------------------ analyses beyond the report tables
+
+
+def follow_churn_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Active follow edges that ended (unfollowed, or their status or day changed)
+    per followed account and month of the extract that closed them.
+
+    Built from the follow history over all extracts: a closed version with status
+    'active' is one lost active follower at its ``valid_to``.
+    """
+    from chronolake.plans.history import cleaned_history
+
+    hist = cleaned_history(spark, source_dir, S.FOLLOWS)
+    ended = hist.where((F.col("status") == "active") & ~F.col("is_current"))
+    return ended.groupBy(
+        "followed_account_id",
+        F.year("valid_to").alias("year"),
+        F.month("valid_to").alias("month"),
+    ).agg(F.count(F.lit(1)).alias("ended_follows"))
+
+
+def reaction_type_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of each reaction type among the reactions to live posts, per month of
+    posting.  Reactions are reduced per post and type first, so the hot post adds
+    one row per type before the join."""
+    state = source_state(spark, source_dir)
+    reacts = state(S.REACTIONS, clean=True, columns=["post_id", "reaction_type"]).groupBy(
+        "post_id", "reaction_type"
+    ).agg(F.count(F.lit(1)).alias("n"))
+    posts = live_posts(state, calendar(spark, source_dir)).where(F.col("time_id").isNotNull())
+    per_month = (
+        reacts.join(posts.select("post_id", "year", "month"), "post_id")
+        .groupBy("year", "month", "reaction_type")
+        .agg(F.sum("n").cast("bigint").alias("reactions"))
+    )
+    totals = per_month.groupBy("year", "month").agg(F.sum("reactions").alias("_total"))
+    return per_month.join(totals, ["year", "month"]).select(
+        "year", "month", "reaction_type", "reactions", (F.col("reactions") / F.col("_total")).alias("share")
+    )

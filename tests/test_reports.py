@@ -69,3 +69,28 @@ def test_popularity_true_and_fan_out_counts(spark, tmp_root):
     fan = {(r.post_id, r.reaction_type): (r.num_reacts, r.num_comments, r.num_hashtags)
            for r in R.post_popularity_fan_out(spark, folder).collect()}
     assert fan == {(10, "like"): (24, 24, 24), (11, None): (0, 0, 0)}
+
+
+def test_reaction_mix_shares_sum_to_one(spark, sf001):
+    mix = R.reaction_type_mix(spark, sf001)
+    sums = mix.groupBy("year", "month").agg({"share": "sum"}).collect()
+    assert sums and all(abs(r[2] - 1.0) < 1e-9 for r in sums)
+    pop = R.post_popularity_score(spark, sf001).where("year IS NOT NULL")
+    total_pop = pop.agg({"num_reacts": "sum"}).collect()[0][0]
+    assert mix.agg({"reactions": "sum"}).collect()[0][0] == total_pop
+
+
+def test_follow_churn_counts_closed_active_edges(spark, tmp_root):
+    t1, t2, t3 = (dt.datetime(2026, m, 1, 2) for m in (1, 2, 3))
+    rows = [
+        (1, 9, 20200101, "active", "search", t1), (1, 9, 20200101, "active", "search", t2),  # unfollowed at t3
+        (2, 9, 20200101, "active", "search", t1), (2, 9, 20200101, "blocked", "search", t2),  # status change at t2
+        (3, 9, 20200101, "pending", "search", t1),  # not active: no churn
+        (4, 8, 20200101, "active", "search", t1), (4, 8, 20200101, "active", "search", t2),
+        (4, 8, 20200101, "active", "search", t3),
+    ]
+    spark.createDataFrame(rows, "follower_account_id bigint, followed_account_id bigint, followed_at_time_id int, "
+                                "status string, source string, extracted_at timestamp").write.parquet(
+        f"{tmp_root}/follows.parquet")
+    got = sorted(tuple(r) for r in R.follow_churn_by_month(spark, tmp_root).collect())
+    assert got == [(9, 2026, 2, 1), (9, 2026, 3, 1)]
