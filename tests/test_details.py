@@ -11,6 +11,7 @@ B = dt.datetime(2026, 1, 5, 3)
 
 
 def user(uid, year=2019, month=3, bot=False, conf="low", friends=10, location="x", score=0.5, **extra):
+    # a made-up feed record for the test
     rec = {
         "userId": uid,
         "friendsCount": friends,
