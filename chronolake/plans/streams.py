@@ -63,7 +63,7 @@ def reaction_dedup_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     raw_folder = f"{root}/raw_reactions"
     reactions = read_table(spark, source_dir, "reactions")
     append_extracts(spark, reactions, raw_folder)
-    stream = spark.readStream.schema(reactions.schema).option("maxFilesPerTrigger", 4).parquet(raw_folder)
+    stream = spark.readStream.schema(reactions.schema).option("maxFilesPerTrigger", 64).parquet(raw_folder)
     out = f"{root}/first_seen"
     query = (
         first_seen(stream, "reaction_id", EXTRACTED_AT, REACTION_VALUES)

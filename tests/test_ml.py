@@ -165,3 +165,21 @@ def test_logistic_learns_planted_signal(spark):
     probs = model.probability(prep.transform(feature_rows(spark, seed=9, null_share=0.0)))
     auc = M.roc_auc(probs.select(F.col(LABEL).alias("label"), F.col("probability").alias("score"))).collect()[0]
     assert auc["roc_auc"] > 0.9
+
+
+def test_approximate_neighbours_within_tolerance(spark):
+    from chronolake.ml.smote import approx_neighbours
+
+    rng = np.random.RandomState(11)
+    pts = rng.normal(size=(300, 4))
+    df = spark.createDataFrame([(i, *map(float, p)) for i, p in enumerate(pts)], "pid bigint, a double, b double, c double, d double")
+    hits = total = 0
+    for r in approx_neighbours(df, "pid", ["a", "b", "c", "d"], 5).collect():
+        x = pts[r.pid]
+        d = np.linalg.norm(pts - x, axis=1)
+        d[r.pid] = np.inf
+        order = np.argsort(d)
+        total += 1
+        hits += r.neighbour in set(order[:5].tolist())
+        assert np.linalg.norm(pts[r.neighbour] - x) <= 2 * d[order[4]] + 1e-9
+    assert hits / total >= 0.9
