@@ -10,7 +10,7 @@ from chronolake.plans.history import append_change_feed, change_feed
 from chronolake.session import new_workspace
 from chronolake.sources.tables import EXTRACTED_AT, read_table
 from chronolake.streaming import changes as CS
-from chronolake.streaming.dedup import first_seen
+from chronolake.streaming.dedup import run_first_seen
 
 
 def publish_change_feed(spark: SparkSession, source_dir: str, spec: S.EntitySpec, folder: str) -> DataFrame:
@@ -65,14 +65,5 @@ def reaction_dedup_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     append_extracts(spark, reactions, raw_folder)
     stream = spark.readStream.schema(reactions.schema).option("maxFilesPerTrigger", 64).parquet(raw_folder)
     out = f"{root}/first_seen"
-    query = (
-        first_seen(stream, "reaction_id", EXTRACTED_AT, REACTION_VALUES)
-        .writeStream.format("parquet")
-        .option("path", out)
-        .option("checkpointLocation", f"{root}/checkpoint")
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return spark.read.parquet(out)
+    run_first_seen(stream, "reaction_id", EXTRACTED_AT, REACTION_VALUES, out, f"{root}/checkpoint")
+    return spark.read.parquet(out).drop("batch_id")

@@ -11,7 +11,7 @@ from chronolake.operators.history import apply_changes
 from chronolake.plans.history import append_change_feed
 from chronolake.streaming import changes as CS
 from chronolake.streaming import details as DS
-from chronolake.streaming.dedup import first_seen
+from chronolake.streaming.dedup import run_first_seen
 
 
 def write_feed_file(folder, name, user_ids):
@@ -104,13 +104,20 @@ def test_first_seen_keeps_earliest_row(spark, tmp_root):
 
     def run():
         stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(folder)
-        q = (first_seen(stream, "reaction_id", "extracted_at", ["post_id", "reaction_type"])
-             .writeStream.format("parquet").option("path", f"{tmp_root}/out")
-             .option("checkpointLocation", f"{tmp_root}/ckpt").outputMode("append")
-             .trigger(availableNow=True).start())
-        q.awaitTermination()
+        run_first_seen(stream, "reaction_id", "extracted_at", ["post_id", "reaction_type"], f"{tmp_root}/out",
+                       f"{tmp_root}/ckpt")
 
     run()
     run()
-    got = sorted(tuple(r) for r in spark.read.parquet(f"{tmp_root}/out").collect())
+    got = sorted(tuple(r) for r in spark.read.parquet(f"{tmp_root}/out").drop("batch_id").collect())
     assert got == [(1, 5, "like", T1), (2, 5, "wow", T1), (3, 6, "sad", T2), (4, 7, None, T3)]
+
+
+def test_first_seen_when_one_batch_holds_two_extracts(spark, tmp_root):
+    schema = "reaction_id bigint, post_id bigint, reaction_type string, extracted_at timestamp"
+    rows = [(1, 5, "late", T2), (1, 5, "early", T1), (2, 6, "x", T2)]
+    spark.createDataFrame(rows, schema).repartition(3).write.parquet(f"{tmp_root}/raw")
+    stream = spark.readStream.schema(schema).parquet(f"{tmp_root}/raw")
+    run_first_seen(stream, "reaction_id", "extracted_at", ["post_id", "reaction_type"], f"{tmp_root}/o", f"{tmp_root}/c")
+    got = sorted(tuple(r) for r in spark.read.parquet(f"{tmp_root}/o").drop("batch_id").collect())
+    assert got == [(1, 5, "early", T1), (2, 6, "x", T2)]
