@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
@@ -36,9 +36,3 @@ def plain_row_hash(cols: Sequence[str], sep: str = "|") -> Column:
     ('a', NULL) with (NULL, 'a') and values containing the separator.
     """
     return F.sha2(F.concat_ws(sep, *[F.col(c).cast("string") for c in cols]), 256)
-
-
-def with_row_hash(df: DataFrame, exclude: Sequence[str], name: str = "row_hash") -> DataFrame:
-    """Add ``name``: the fingerprint of every column not in ``exclude``, in table order."""
-    cols = [c for c in df.columns if c not in set(exclude)]
-    return df.withColumn(name, row_hash(cols))

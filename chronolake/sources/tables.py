@@ -49,15 +49,6 @@ def extract_index(df: DataFrame, ts: str = EXTRACTED_AT) -> DataFrame:
     )
 
 
-def with_extract_no(df: DataFrame, index: DataFrame | None = None, ts: str = EXTRACTED_AT) -> DataFrame:
-    """Attach ``extract_no`` and ``next_extracted_at`` to every row.
-
-    The index is broadcast: it has one row per load (see module docstring).
-    """
-    index = extract_index(df, ts) if index is None else index
-    return df.join(F.broadcast(index.select(ts, "extract_no", "next_extracted_at")), ts)
-
-
 def newest_extract_time(df: DataFrame, ts: str = EXTRACTED_AT, instant=None):
     """Newest extract time in microseconds since the epoch (at or before ``instant``).
 
@@ -75,11 +66,3 @@ def latest_extract(df: DataFrame, ts: str = EXTRACTED_AT) -> DataFrame:
     if newest is None:
         return df.limit(0)
     return df.where(F.col(ts) == F.timestamp_micros(F.lit(newest)))
-
-
-def extract_as_of(df: DataFrame, instant, ts: str = EXTRACTED_AT) -> DataFrame:
-    """Rows of the newest extract taken at or before ``instant`` (a Column)."""
-    newest = newest_extract_time(df, ts, instant)
-    if newest is None:
-        return df.limit(0)
-    return df.where(F.col(ts) == F.timestamp_micros(F.lit(newest)))

@@ -313,11 +313,6 @@ ENTITIES: dict[str, EntitySpec] = {
 DUPLICATE_KEYS = {t: s.keys for t, s in ENTITIES.items()} | {"post_media": ("media_id",)}
 
 
-def raw_columns(spec: EntitySpec, df: DataFrame) -> list[str]:
-    """Source columns of a table, without the extract timestamp."""
-    return [c for c in df.columns if c != "extracted_at"]
-
-
 def key_not_null(spec: EntitySpec):
     cond = F.lit(True)
     for k in spec.keys:

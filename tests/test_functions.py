@@ -91,3 +91,12 @@ def test_length_prefix_blocks_shift(spark):
     df = spark.createDataFrame([("ab", "c"), ("a", "bc")], "x string, y string")
     h = [r[0] for r in df.select(row_hash(["x", "y"])).collect()]
     assert h[0] != h[1]
+
+
+def test_plain_hash_confuses_shifted_nulls(spark):
+    from chronolake.functions.hashing import plain_row_hash
+
+    df = spark.createDataFrame([("a", None), (None, "a")], "x string, y string")
+    plain = [r[0] for r in df.select(plain_row_hash(["x", "y"])).collect()]
+    safe = [r[0] for r in df.select(row_hash(["x", "y"])).collect()]
+    assert plain[0] == plain[1] and safe[0] != safe[1]
