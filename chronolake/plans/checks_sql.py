@@ -121,8 +121,16 @@ TABLE_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
 )
 
 
-def change_feed_sql(spec: S.EntitySpec, cols) -> str:
-    """Row-level change feed between consecutive extracts, uncleaned columns."""
+def change_feed_sql(spec: S.EntitySpec, cols, rejected: str | None = None) -> str:
+    """Row-level change feed between consecutive extracts, uncleaned columns.
+
+    ``rejected`` is a statement listing extracts to leave out (loads a fail rule
+    rejected), so the feed diffs the accepted extracts only.
+    """
+    accepted = (
+        "" if rejected is None
+        else f" AND extracted_at NOT IN (SELECT extracted_at FROM ({rejected}) r WHERE extracted_at IS NOT NULL)"
+    )
     keys = ", ".join(spec.keys)
     order = ", ".join(f"{c} ASC NULLS FIRST" for c in cols)
     changed = " OR ".join(f"lag({c}) OVER w IS DISTINCT FROM {c}" for c in cols) or "false"
@@ -133,13 +141,13 @@ def change_feed_sql(spec: S.EntitySpec, cols) -> str:
 WITH ex AS (
   SELECT extracted_at, row_number() OVER (ORDER BY extracted_at) AS no,
          lead(extracted_at) OVER (ORDER BY extracted_at) AS nxt
-  FROM (SELECT DISTINCT extracted_at FROM {spec.table})
+  FROM (SELECT DISTINCT extracted_at FROM {spec.table} WHERE true{accepted})
 ),
 one AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT {now}, extracted_at,
            row_number() OVER (PARTITION BY {keys}, extracted_at ORDER BY {order}) AS rn
-    FROM {spec.table} WHERE {_keys_ok(spec.keys)}
+    FROM {spec.table} WHERE {_keys_ok(spec.keys)}{accepted}
   ) WHERE rn = 1
 ),
 m AS (

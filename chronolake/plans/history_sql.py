@@ -145,3 +145,83 @@ SELECT account_id, CAST(row_number() OVER (PARTITION BY account_id ORDER BY vali
 FROM ({snapshot_history_sql(S.ACCOUNTS, gate=False)})
 WHERE account_id IN (1, 2, 3, 1000000001)
 """
+
+
+# Source columns of each table other than key and extract time, in table order.
+RAW_COLUMNS = {
+    "accounts": (
+        "account_name", "is_group", "first_name", "last_name", "display_name", "profile_url",
+        "profile_image_storage", "profile_baner_storage", "login", "password", "second_mail",
+    ),
+    "posts": (
+        "post_text", "author_id", "visibility", "created_at_time", "reply_to_post_time", "language_code",
+        "advertisement_id", "is_deleted",
+    ),
+    "follows": ("followed_at_time_id", "status", "source"),
+    "reactions": ("reacted_at_time", "account_id", "post_id", "reaction_type"),
+}
+
+
+def tracked_history_sql(spec: S.EntitySpec, gate: bool = True) -> str:
+    """History from the change feed of consecutive extracts, versioning on the
+    tracked columns only, as a DuckDB statement."""
+    from chronolake.plans.checks_sql import change_feed_sql
+
+    keys = ", ".join(spec.keys)
+    vals = list(spec.history_cols)
+    exprs = CLEANING_SQL.get(spec.table, {})
+    cleaned = ", ".join([*spec.keys, *[f"{exprs.get(c, c)} AS {c}" for c in vals]])
+    tracked = " OR ".join(f"lag({c}) OVER w IS DISTINCT FROM {c}" for c in spec.tracked)
+    feed = change_feed_sql(spec, RAW_COLUMNS[spec.table], _gate(spec) if gate else None)
+    values = "".join(f"arg_max_null({c}, seq) AS {c}, " for c in vals)
+    return f"""
+WITH ch AS (
+  SELECT {cleaned}, _change_type = 'delete' AS del, _commit_timestamp AS seq
+  FROM ({feed}) WHERE _change_type <> 'update_preimage'
+),
+m AS (
+  SELECT *, lag(del) OVER w AS pdel, ({tracked}) AS tchg, lead(seq) OVER w AS nseq
+  FROM ch WINDOW w AS (PARTITION BY {keys} ORDER BY seq, del)
+),
+v AS (
+  SELECT *, sum(CASE WHEN NOT del AND (pdel IS NULL OR pdel OR tchg) THEN 1 ELSE 0 END)
+              OVER (PARTITION BY {keys} ORDER BY seq, del ROWS UNBOUNDED PRECEDING) AS vid
+  FROM m
+)
+SELECT {keys}, {values}min(seq) AS valid_from,
+       coalesce(arg_max_null(nseq, seq), {OPEN_END_SQL}) AS valid_to, arg_max_null(nseq, seq) IS NULL AS is_current
+FROM v WHERE NOT del GROUP BY {keys}, vid
+"""
+
+
+ACCOUNT_HISTORY_TRACKED_SQL = tracked_history_sql(S.ACCOUNTS)
+POST_HISTORY_TRACKED_SQL = tracked_history_sql(S.POSTS)
+FOLLOW_HISTORY_TRACKED_SQL = tracked_history_sql(S.FOLLOWS)
+REACTION_HISTORY_TRACKED_SQL = tracked_history_sql(S.REACTIONS)
+ACCOUNT_HISTORY_STREAM_SQL = tracked_history_sql(S.ACCOUNTS, gate=False)
+
+
+def _account_change_stream_sql() -> str:
+    from chronolake.plans.checks_sql import ACCOUNT_CHANGE_FEED_SQL
+
+    exprs = CLEANING_SQL["accounts"]
+    cols = ", ".join([*S.ACCOUNTS.keys, *[f"{exprs.get(c, c)} AS {c}" for c in S.ACCOUNTS.history_cols]])
+    return f"SELECT {cols}, _change_type, _commit_timestamp FROM ({ACCOUNT_CHANGE_FEED_SQL})"
+
+
+ACCOUNT_CHANGE_STREAM_SQL = _account_change_stream_sql()
+
+
+def _fingerprint_sql(cols) -> str:
+    parts = [f"CASE WHEN CAST({c} AS VARCHAR) IS NULL THEN 'N' ELSE 'V' || length(CAST({c} AS VARCHAR)) || ':' "
+             f"|| CAST({c} AS VARCHAR) END" for c in cols]
+    return "sha256(" + " || '|' || ".join(parts) + ")"
+
+
+ACCOUNT_CHANGE_HASH_SQL = f"""
+SELECT account_id, extracted_at, {_fingerprint_sql(S.ACCOUNTS.history_cols)} AS row_hash
+FROM (SELECT account_id, extracted_at, {", ".join(f"{CLEANING_SQL['accounts'].get(c, c)} AS {c}"
+                                              for c in S.ACCOUNTS.history_cols)} FROM accounts)
+"""
+
+CALENDAR_LOAD_SQL = "SELECT time_id, date, year, month, day, quarter, week_number, half_year FROM calendar"
