@@ -26,3 +26,13 @@ def reactions_delete_rows(spark: SparkSession, source_dir: str, predicate: str =
     """Reactions rewritten without the rows matching ``predicate``; unknown stays."""
     path = f"{new_workspace(spark, 'deleted')}/reactions"
     return R.delete_rows(read_table(spark, source_dir, "reactions"), predicate, path)
+
+
+# DuckDB statements of the rewrites' results (the written copies as multisets).
+REACTIONS_CLUSTERED_REWRITE_SQL = "SELECT * FROM reactions"
+ACCOUNTS_COLUMN_RETYPE_SQL = """
+SELECT account_id, account_name, CAST(is_group AS INTEGER) AS is_group, first_name, last_name, display_name,
+       profile_url, profile_image_storage, profile_baner_storage, login, password, second_mail, extracted_at
+FROM accounts
+"""
+REACTIONS_DELETE_ROWS_SQL = "SELECT * FROM reactions WHERE NOT coalesce(reacted_at_time < 20160101, false)"

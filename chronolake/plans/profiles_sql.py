@@ -159,3 +159,19 @@ SELECT year_prefix, CAST(row_number() OVER (ORDER BY year_prefix DESC NULLS LAST
   SELECT DISTINCT substr(account_creation_year_month, 1, 4) AS year_prefix FROM ({DETAIL_RECORDS_SQL})
 )
 """
+
+DETAILS_NESTED_FIX_SQL = """
+WITH recs AS (
+  SELECT f.file_name, CAST(t.i AS INTEGER) AS record_index, json_extract(f.body, '$[' || t.i || ']') AS r
+  FROM detail_files f, range(CAST(json_array_length(f.body) AS BIGINT)) t(i)
+), raw AS (
+  SELECT file_name, record_index,
+         json_extract_string(r, '$.accountMetadata.accountAge.createdYear') AS created_year,
+         json_extract_string(r, '$.accountMetadata.accountAge.accountAgeCategory') AS category
+  FROM recs
+)
+SELECT file_name, record_index, created_year,
+       CASE WHEN regexp_full_match(created_year, '[0-9]+') AND TRY_CAST(created_year AS INTEGER) BETWEEN 2016 AND 2019
+            THEN 'Long-term' ELSE category END AS accountAgeCategory
+FROM raw
+"""

@@ -538,3 +538,32 @@ def reaction_type_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     return per_month.join(totals, ["year", "month"]).select(
         "year", "month", "reaction_type", "reactions", (F.col("reactions") / F.col("_total")).alias("share")
     )
+
+
+POST_POPULARITY_FAN_OUT_SQL = f"""
+SELECT year, month, post_id, author_id, visibility, language_code, reaction_type,
+       num_reacts * greatest(num_comments, 1) * greatest(num_hashtags, 1) AS num_reacts,
+       greatest(num_reacts, 1) * num_comments * greatest(num_hashtags, 1) AS num_comments,
+       greatest(num_reacts, 1) * greatest(num_comments, 1) * num_hashtags AS num_hashtags
+FROM ({POST_POPULARITY_SCORE_SQL})
+"""
+
+
+def _all_versions_spend_sql() -> str:
+    from chronolake.plans.history_sql import snapshot_history_sql
+
+    return f"""
+WITH adv AS ({snapshot_history_sql(S.ADVERTISERS, gate=False)}),
+ads AS ({snapshot_history_sql(S.ADVERTISEMENTS, gate=False)})
+SELECT CAST(c.year AS VARCHAR) || '-' || CAST(c.quarter AS VARCHAR) AS year_quart,
+       adv.advertiser_name,
+       coalesce(sum(CAST(ads.price_USD AS DOUBLE)), 0) AS USD_price,
+       coalesce(sum(CAST(ads.price_USD AS DOUBLE) * 0.9), 0) AS EUR_price
+FROM adv
+LEFT JOIN ads ON adv.advertiser_id = ads.advertiser_id
+LEFT JOIN calendar c ON ads.created_at_time = c.time_id
+GROUP BY 1, 2
+"""
+
+
+ADVERTISER_SPEND_ALL_VERSIONS_SQL = _all_versions_spend_sql()
