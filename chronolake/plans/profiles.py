@@ -114,14 +114,16 @@ AUDITED_FIELDS = (
 )
 
 
-def json_kind(variant_type: F.Column) -> F.Column:
-    """Kind of a JSON value from its variant type name."""
+def json_kind(variant_type: F.Column, raw_text: F.Column) -> F.Column:
+    """Kind of a JSON value from its variant type name and, for numbers, its raw
+    text: digits only (optionally signed) is an integer, anything else (a
+    fraction such as 1.0, or an exponent) a decimal."""
     t = F.upper(variant_type)
+    number = t.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | t.startswith("DECIMAL")
     return (
         F.when(t.isNull() | t.isin("NULL", "VOID"), "null")
-        .when(t.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), "integer")
-        .when(t.rlike(r"^DECIMAL\(\d+,0\)$"), "integer")
-        .when(t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT"), "decimal")
+        .when(number & raw_text.rlike(r"^-?[0-9]+$"), "integer")
+        .when(number, "decimal")
         .when(t == "STRING", "text")
         .when(t == "BOOLEAN", "boolean")
         .otherwise("other")
@@ -131,16 +133,21 @@ def json_kind(variant_type: F.Column) -> F.Column:
 def details_type_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """How the typed fields of the feed actually arrive, per field and JSON kind.
 
-    Each record is parsed as a VARIANT, which keeps the JSON kind of every value
-    (a quoted "12" is text, 12 an integer, 12.5 or 1e3 a decimal).
+    Each record is parsed twice, position by position: as a VARIANT, which keeps
+    the JSON kind of every value (a quoted "12" is text, 12 a number), and with
+    the declared all-string schema, which keeps a number's raw text (so 1.0 is
+    told from 1).
     """
     files = D.read_feed_table(spark, source_dir)
-    records = files.select(F.explode(F.from_json("body", "array<variant>")).alias("v"))
+    pairs = F.arrays_zip(
+        F.from_json("body", "array<variant>").alias("v"), F.from_json("body", D.FILE_SCHEMA).alias("s")
+    )
+    records = files.select(F.explode(pairs).alias("p")).select("p.v", "p.s")
     kinds = F.array(
         *[
             F.struct(
                 F.lit(f).alias("field"),
-                json_kind(F.expr(f"schema_of_variant(variant_get(v, '$.{f}'))")).alias("kind"),
+                json_kind(F.expr(f"schema_of_variant(variant_get(v, '$.{f}'))"), F.col(f"s.{f}")).alias("kind"),
             )
             for f in AUDITED_FIELDS
         ]

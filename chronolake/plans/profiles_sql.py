@@ -175,3 +175,73 @@ SELECT file_name, record_index, created_year,
             THEN 'Long-term' ELSE category END AS accountAgeCategory
 FROM raw
 """
+
+_AUDITED = (
+    "userId",
+    "friendsCount",
+    "accountMetadata.accountAge.createdYear",
+    "accountMetadata.accountAge.createdMonth",
+    "accountMetadata.verificationStatus.isVerified",
+    "accountMetadata.verificationStatus.verificationConfidence",
+    "analyticsFlags.potentialBot",
+    "analyticsFlags.potentialInfluencer",
+    "profileAnalysis.profileCompletenessScore",
+)
+
+_RECORDS = """
+SELECT f.file_name, f.arrived_at, CAST(t.i AS INTEGER) AS record_index, json_extract(f.body, '$[' || t.i || ']') AS r
+FROM detail_files f, range(CAST(json_array_length(f.body) AS BIGINT)) t(i)
+"""
+
+DETAILS_TYPE_AUDIT_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{p}' AS field,
+       CASE json_type(json_extract(r, '$.{p}'))
+         WHEN 'BIGINT' THEN 'integer' WHEN 'UBIGINT' THEN 'integer' WHEN 'DOUBLE' THEN 'decimal'
+         WHEN 'VARCHAR' THEN 'text' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null'
+         WHEN 'OBJECT' THEN 'other' WHEN 'ARRAY' THEN 'other' ELSE 'null' END AS kind,
+       count(*) AS records
+FROM ({_RECORDS}) GROUP BY 1, 2"""
+    for p in _AUDITED
+)
+
+DETAILS_FIRST_KEYWORD_SQL = f"""
+SELECT file_name, record_index,
+       json_extract_string(r, '$.accountMetadata.accountAge.createdYear') AS created_year,
+       json_extract_string(r, '$.profileAnalysis.keywordsExtracted[0]') AS first_keyword
+FROM ({_RECORDS})
+"""
+
+DETAILS_STREAM_INGEST_SQL = f"SELECT * EXCLUDE (arrived_at) FROM ({DETAIL_RECORDS_SQL})"
+
+RECORDS_PER_FILE_SQL = f"SELECT file_name, count(*) AS records FROM ({DETAIL_RECORDS_SQL}) GROUP BY 1"
+
+_DETAIL_VALUES = (
+    "account_creation_year_month", "createdYear", "accountAgeCategory", "isVerified", "verificationConfidence",
+    "potentialBot", "potentialInfluencer", "friendsCount", "favouritesCount", "influenceScore", "listedCount",
+    "location", "rawDescription", "profileCompletenessScore", "networkType",
+)
+
+ACCOUNT_DETAILS_HISTORY_SQL = f"""
+WITH last_in_file AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY userId, file_name, arrived_at ORDER BY record_index DESC) AS rn
+    FROM ({DETAIL_RECORDS_SQL})
+  ) WHERE rn = 1
+), m AS (
+  SELECT *, CASE WHEN lag(userId) OVER w IS NULL
+                 {"".join(f" OR lag({c}) OVER w IS DISTINCT FROM {c}" for c in _DETAIL_VALUES)}
+            THEN 1 ELSE 0 END AS start
+  FROM last_in_file WINDOW w AS (PARTITION BY userId ORDER BY arrived_at, file_name)
+), v AS (
+  SELECT *, sum(start) OVER (PARTITION BY userId ORDER BY arrived_at, file_name ROWS UNBOUNDED PRECEDING) AS vid FROM m
+), g AS (
+  SELECT userId, vid, {", ".join(f"arg_min_null({c}, (arrived_at, file_name)) AS {c}" for c in _DETAIL_VALUES)},
+         min(arrived_at) AS valid_from
+  FROM v GROUP BY userId, vid
+)
+SELECT userId, {", ".join(_DETAIL_VALUES)}, valid_from,
+       coalesce(lead(valid_from) OVER (PARTITION BY userId ORDER BY valid_from, vid),
+                TIMESTAMPTZ '9999-12-31 23:59:59+00') AS valid_to,
+       lead(valid_from) OVER (PARTITION BY userId ORDER BY valid_from, vid) IS NULL AS is_current
+FROM g
+"""

@@ -82,10 +82,13 @@ def test_upsert_history_of_details(spark):
 
 
 def test_type_audit_counts_kinds(spark, tmp_root):
-    files = feed(spark, [("f1", A, [user(1), user("2", friends="7"), user(3, friends=1.5), user(4, friends=None)])])
+    files = feed(spark, [("f1", A, [user(1, conf=1.0), user("2", friends="7", conf=1), user(3, friends=1.5),
+                                    user(4, friends=None)])])
     files.write.parquet(f"{tmp_root}/detail_files.parquet")
     audit = {(r.field, r.kind): r.records for r in P.details_type_audit(spark, tmp_root).collect()}
     assert audit[("userId", "integer")] == 3 and audit[("userId", "text")] == 1
     assert audit[("friendsCount", "integer")] == 1 and audit[("friendsCount", "text")] == 1
     assert audit[("friendsCount", "decimal")] == 1 and audit[("friendsCount", "null")] == 1
     assert audit[("analyticsFlags.potentialBot", "boolean")] == 4
+    conf = "accountMetadata.verificationStatus.verificationConfidence"
+    assert (audit[(conf, "decimal")], audit[(conf, "integer")], audit[(conf, "text")]) == (1, 1, 2)
