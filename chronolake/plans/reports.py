@@ -567,3 +567,25 @@ GROUP BY 1, 2
 
 
 ADVERTISER_SPEND_ALL_VERSIONS_SQL = _all_versions_spend_sql()
+
+
+def _churn_sql() -> str:
+    from chronolake.plans.history_sql import snapshot_history_sql
+
+    return f"""
+SELECT followed_account_id, CAST(year(timezone('UTC', valid_to)) AS INTEGER) AS year,
+       CAST(month(timezone('UTC', valid_to)) AS INTEGER) AS month, count(*) AS ended_follows
+FROM ({snapshot_history_sql(S.FOLLOWS, gate=False)})
+WHERE status = 'active' AND NOT is_current
+GROUP BY 1, 2, 3
+"""
+
+
+FOLLOW_CHURN_BY_MONTH_SQL = _churn_sql()
+
+REACTION_TYPE_MIX_SQL = f"""
+WITH p AS (SELECT * FROM ({POST_POPULARITY_SCORE_SQL}) WHERE year IS NOT NULL AND num_reacts > 0),
+m AS (SELECT year, month, reaction_type, CAST(sum(num_reacts) AS BIGINT) AS reactions FROM p GROUP BY 1, 2, 3)
+SELECT year, month, reaction_type, reactions, reactions / sum(reactions) OVER (PARTITION BY year, month) AS share
+FROM m
+"""
