@@ -45,7 +45,7 @@ def positional_index(docs: DataFrame, vocabulary: dict[bytes, int], gap: int, id
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number, row = known.value.get, TaskContext.get().partitionId() << 40
-        for block in text_blocks(batches, size=1 << 22):
+        for block in text_blocks(batches, size=1 << 21):
             found, lengths = [], []
             for text in block.column("text"):
                 words = terms_of(text.as_py())

@@ -39,6 +39,16 @@ def character_classes() -> np.ndarray:
     return classes
 
 
+@functools.cache
+def lower_cases() -> np.ndarray:
+    """The lower-case form of every code point; those whose form has several code points stay."""
+    codes = np.arange(sys.maxunicode + 1, dtype=np.uint32)
+    for code in np.flatnonzero(character_classes() == UPPER_LETTER).tolist():
+        if len(lower := chr(code).lower()) == 1:
+            codes[code] = ord(lower)
+    return codes
+
+
 def text_blocks(batches: Iterable[pa.RecordBatch], column: str = "text", size: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that each holds about ``size`` bytes of text, or one longer text.
 
