@@ -228,7 +228,7 @@ def without_repeated_lines(
         F.col(text_col).cast("string").alias("text"),
     )
     joined = rows.join(drops, "doc", "left").select("rest", "doc", "text", "drop")
-    schema = StructType([joined.schema["rest"]]).add("text", "string").add("n_lines", "bigint").add("n_dropped", "bigint")
+    schema = StructType([joined.schema["rest"]]).add("text", "string").add("n_lines", "long").add("n_dropped", "long")
     rebuilt = joined.mapInArrow(rebuild, schema)
     kept = [F.col("text").alias(text_col) if name == text_col else F.col(f"rest.`{name}`") for name in docs.columns if name in (text_col, *others_of)]
     return rebuilt.select(*kept, "n_lines", "n_dropped")

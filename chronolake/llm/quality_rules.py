@@ -49,16 +49,20 @@ def mask_of(names: Iterable[str]) -> int:
 
 
 def ledger(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Measurements and ``failed_rules`` (bigint of failure bits), one row per row of ``docs``.
+    """``id_col``, the measurements and ``failed_rules`` (bigint of failure bits), one row per row of ``docs``.
 
     Null and empty texts have no words and so fail ``few_words``; repeated rows each
     get their own row; other columns of ``docs`` are ignored.
     """
-    failed = reduce(
+    return measured(docs, id_col, text_col).withColumn("failed_rules", failure_bits())
+
+
+def failure_bits() -> Column:
+    """All rules over the measurements, as one integer."""
+    return reduce(
         lambda bits, column: bits.bitwiseOR(column),
         [F.when(fails, F.lit(1 << i)).otherwise(F.lit(0)).cast("bigint") for i, (_, fails) in enumerate(rules())],
     )
-    return measured(docs, id_col, text_col).withColumn("failed_rules", failed)
 
 
 def rejected(policy: str) -> Column:
@@ -66,6 +70,12 @@ def rejected(policy: str) -> Column:
     return F.col("failed_rules").bitwiseAND(F.lit(mask_of(POLICIES[policy]))) != 0
 
 
+def filtered(docs: DataFrame, policy: str, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` that pass a policy, judged while they stream by and without a join."""
+    rows = measured(docs.select(F.struct("*").alias("row"), F.col(f"`{text_col}`").alias("text")), "row").withColumn("failed_rules", failure_bits())
+    return rows.where(~rejected(policy)).select("row.*")
+
+
 def ablations(ledger_rows: DataFrame, policy: str) -> DataFrame:
     """For each rule of a policy: documents that fail it, and those that only it removes.
 

@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from chronolake.llm.text import BLANKS, DIGIT, LOWER_LETTER, PUNCTUATION, UPPER_LETTER, character_classes, code_points, words_of
 
@@ -72,7 +73,7 @@ def measure(text: str | None) -> tuple[int, ...]:
 
 
 def measured(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document: ``id_col`` and every measurement as a bigint."""
+    """One row per row of ``docs``: ``id_col``, of any type, and every measurement as a bigint."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -80,5 +81,5 @@ def measured(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
             yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, columns.T)], [id_col, *STATS])
 
     narrow = docs.select(id_col, F.col(text_col).cast("string"))
-    schema = f"{id_col} {docs.schema[id_col].dataType.simpleString()}, " + ", ".join(f"{name} bigint" for name in STATS)
+    schema = StructType([narrow.schema[0], *(StructField(name, LongType()) for name in STATS)])
     return narrow.mapInArrow(run, schema)
