@@ -26,17 +26,19 @@ def path_of(url: Column) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), r"(?s)^.*?://[^/?#]*([^?#]*)", 1)
 
 
-def _ngrams(text: Column, sizes: Iterable[int]) -> list[Column]:
-    """Arrays of the character n-grams of a text; a shorter text gives itself."""
-    return [F.transform(F.sequence(F.lit(1), F.greatest(F.length(text) - (n - 1), F.lit(1))), lambda i, n=n: F.substring(text, i, F.lit(n))) for n in sizes]
+def _ngrams(chars: Column, size: int) -> Column:
+    """The n-grams of an array of characters; the last ones are shorter."""
+    return F.transform(chars, lambda _, i: F.array_join(F.slice(chars, i + 1, F.lit(size)), ""))
 
 
 def with_ngrams(urls: DataFrame, url_col: str, sizes: tuple[int, ...] = (3, 4, 5)) -> DataFrame:
     """``urls`` with ``ngrams``: distinct n-grams of the host, and of the path with its digits folded, told apart by a prefix."""
     host = F.concat(F.lit("^"), host_of(F.col(url_col)), F.lit("$"))
     path = F.concat(F.regexp_replace(path_of(F.col(url_col)), "[0-9]+", "0"), F.lit("$"))
-    grams = [*_ngrams(host, sizes), *(F.transform(grams, lambda g: F.concat(F.lit("path "), g)) for grams in _ngrams(path, sizes))]
-    return urls.withColumn("ngrams", F.array_distinct(F.concat(*grams)))
+    chars = urls.withColumn("ngrams", F.struct(F.split(host, "").alias("host"), F.split(path, "").alias("path")))
+    from_host = [_ngrams(F.col("ngrams.host"), size) for size in sizes]
+    from_path = [F.transform(_ngrams(F.col("ngrams.path"), size), lambda gram: F.concat(F.lit("path "), gram)) for size in sizes]
+    return chars.withColumn("ngrams", F.array_distinct(F.concat(*from_host, *from_path)))
 
 
 def fit_url_model(labelled: DataFrame, url_col: str = "url", label_col: str = "label", regularisation: float = 0.002, buckets: int = 1 << 16) -> PipelineModel:
