@@ -173,29 +173,21 @@ class BotModel:
         return cls(meta["family"], meta["params"], loader.load(f"{path}/model"), calibrator, fourier, prep)
 
 
-ROWS_PER_PARTITION = 250_000
+PARTITIONS = 8
 
 
-def sized(df: DataFrame, n_rows: int, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
-    """``df`` in about one partition per ``rows_per_partition`` rows.
+def fit(
+    family: str, params: dict, train: DataFrame, prep: Preprocessing | None = None, partitions: int = PARTITIONS
+) -> BotModel:
+    """Fit one candidate on balanced, scaled training rows (features and label).
 
-    Iterative learners run several jobs per iteration; many near-empty
-    partitions only add task overhead, while large inputs keep their parallelism.
+    The rows are dealt into ``partitions`` sorted partitions by their values, so a
+    rerun sees the same rows in the same order: forests draw their samples per
+    partition.  Raise it with the size of the training set.
     """
-    target = max(1, math.ceil(n_rows / rows_per_partition))
-    current = df.rdd.getNumPartitions()
-    if current > target:
-        return df.coalesce(target)
-    if current < target:
-        return df.repartition(target)
-    return df
-
-
-def fit(family: str, params: dict, train: DataFrame, prep: Preprocessing | None = None) -> BotModel:
-    """Fit one candidate on balanced, scaled training rows (features and label)."""
     label = F.col(LABEL).cast("double").alias("label")
     n = max(train.count(), 1)
-    base = sized(train.select(*FEATURES, label), n)
+    base = train.select(*FEATURES, label).repartition(partitions, *FEATURES).sortWithinPartitions(*FEATURES, "label")
     if family == "boosted_trees":
         est = GBTClassifier(
             featuresCol=VECTOR, labelCol="label", maxIter=params["trees"], maxDepth=params["depth"],

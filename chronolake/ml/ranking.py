@@ -93,25 +93,24 @@ def rank_by_hash(df: DataFrame, h: str, partition_cols: Sequence[str] = (), tieb
     return ranked.withColumn("rank", (F.col("cum__one") - 1).cast("long")).drop(BUCKET, order, "_one", "cum__one")
 
 
-def medians(df: DataFrame, cols: Sequence[str], n_buckets: int = 1024) -> dict[str, float | None]:
+def medians(df: DataFrame, cols: Sequence[str], n_buckets: int = 256) -> dict[str, float | None]:
     """Exact median of the non-NULL values of each column (mean of the two middle
     values for an even count), for all columns in one pass.
 
     Values are unpivoted to (column, value), counted per distinct value, put in
-    fixed-width buckets of each column's range and ranked by running counts;
-    only one row per column reaches the driver.
+    buckets between percentiles of each column's distinct values and ranked by
+    running counts; only one row per column reaches the driver.
     """
     cols = list(cols)
     pairs = F.array(*[F.struct(F.lit(c).alias("_c"), F.col(c).cast("double").alias("_v")) for c in cols])
     long = df.select(F.explode(pairs).alias("_p")).select("_p._c", "_p._v").where(F.col("_v").isNotNull())
     counts = long.groupBy("_c", "_v").agg(F.count(F.lit(1)).alias("_n"))
+    shares = [i / n_buckets for i in range(1, n_buckets)]
     ranges = counts.groupBy("_c").agg(
-        F.min("_v").alias("_lo"), F.max("_v").alias("_hi"), F.sum("_n").alias("_total")
-    )
-    span = F.greatest(F.col("_hi") - F.col("_lo"), F.lit(1e-300))
-    bucketed = counts.join(F.broadcast(ranges), "_c").withColumn(
-        BUCKET, F.least(F.floor((F.col("_v") - F.col("_lo")) / span * n_buckets), F.lit(n_buckets - 1)).cast("int")
+        F.array_distinct(F.percentile_approx("_v", shares, 4 * n_buckets)).alias("_limits"), F.sum("_n").alias("_total")
     )
+    below = F.size(F.filter("_limits", lambda limit: limit < F.col("_v")))
+    bucketed = counts.join(F.broadcast(ranges), "_c").withColumn(BUCKET, below).drop("_limits")
     ranked = running_totals(bucketed, "_v", ["_n"], partition_cols=["_c"], ties=True)
     k_lo = F.floor((F.col("_total") - 1) / 2)
     k_hi = F.floor(F.col("_total") / 2)

@@ -16,13 +16,39 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from chronolake import specs as S
 from chronolake.functions import cleaning as C
 from chronolake.operators.dedup import drop_null_keys, one_row_per_key
+from chronolake.operators.rewrite import typed_overwrite
+from chronolake.session import new_workspace
 from chronolake.sources.tables import latest_extract, read_table
 
 
+# Declared types of the report tables, in column order.
+REPORT_SCHEMAS = {
+    "top_account_growth_per_year": "year int, user bigint, number_of_followers bigint",
+    "advertiser_quarterly_spend": "year_quart string, advertiser_name string, USD_price double, EUR_price double",
+    "post_popularity_score": (
+        "year int, month int, post_id bigint, author_id bigint, visibility string, language_code string, "
+        "reaction_type string, num_reacts bigint, num_comments bigint, num_hashtags bigint"
+    ),
+    "user_top_hashtags": "account_id bigint, hashtags string",
+    "account_master_view": (
+        "account_id bigint, account_name string, is_group boolean, accountAgeCategory string, "
+        "profileCompletenessScore double, friendsCount int, favouritesCount int, influenceScore double, "
+        "account_creation_year_month string, createdYear int, isVerified int, listedCount int, "
+        "verificationConfidence string, potentialInfluencer int, potentialBot int"
+    ),
+}
+
+
+def written(df: DataFrame, name: str, folder: str) -> DataFrame:
+    """Overwrite the report table ``name`` below ``folder`` with its declared types and read it back."""
+    return typed_overwrite(df, f"{folder}/{name}", T._parse_datatype_string(REPORT_SCHEMAS[name]))
+
+
 def current_state(
     spark: SparkSession, source_dir: str, spec: S.EntitySpec, clean: bool = False, columns=None
 ) -> DataFrame:
@@ -104,7 +130,7 @@ def top_account_growth_per_year(spark: SparkSession, source_dir: str) -> DataFra
     The per-year winner is a max over (count, -id) structs: a plain aggregate with
     map-side combining instead of a window over all of a year's accounts.
     """
-    return top_growth(_follows(spark, source_dir))
+    return written(top_growth(_follows(spark, source_dir)), "top_account_growth_per_year", new_workspace(spark, "reports"))
 
 
 def top_growth(follows: DataFrame) -> DataFrame:
@@ -243,11 +269,12 @@ def spend_by_quarter(advertisers: DataFrame, ads: DataFrame, cal: DataFrame) ->
 def advertiser_quarterly_spend(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ad spend in dollars and euros per advertiser name and quarter of ad creation."""
     state = source_state(spark, source_dir)
-    return spend_by_quarter(
+    spend = spend_by_quarter(
         state(S.ADVERTISERS, columns=["advertiser_name"]),
         state(S.ADVERTISEMENTS, columns=["advertiser_id", "price_USD", "created_at_time"]),
         calendar(spark, source_dir),
     )
+    return written(spend, "advertiser_quarterly_spend", new_workspace(spark, "reports"))
 
 
 def advertiser_spend_all_versions(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -345,7 +372,8 @@ LEFT JOIN h ON p.post_id = h.post_id
 def post_popularity_score(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per live post and reaction type: reactions of that type, and the post's true
     comment and hashtag counts (never multiplied by one another)."""
-    return popularity_score(popularity_rows(source_state(spark, source_dir), calendar(spark, source_dir)))
+    rows = popularity_rows(source_state(spark, source_dir), calendar(spark, source_dir))
+    return written(popularity_score(rows), "post_popularity_score", new_workspace(spark, "reports"))
 
 
 def popularity_score(rows: DataFrame) -> DataFrame:
@@ -440,7 +468,7 @@ def user_top_hashtags(spark: SparkSession, source_dir: str, top_ranks: int = 3)
     NULL texts are counted and ranked but not listed.
     The window per author runs over at most one row per distinct tag text.
     """
-    return top_hashtags(source_state(spark, source_dir), top_ranks)
+    return written(top_hashtags(source_state(spark, source_dir), top_ranks), "user_top_hashtags", new_workspace(spark, "reports"))
 
 
 def top_hashtags(state: StateFn, top_ranks: int = 3) -> DataFrame:

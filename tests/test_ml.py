@@ -183,3 +183,35 @@ def test_approximate_neighbours_within_tolerance(spark):
         hits += r.neighbour in set(order[:5].tolist())
         assert np.linalg.norm(pts[r.neighbour] - x) <= 2 * d[order[4]] + 1e-9
     assert hits / total >= 0.9
+
+
+def test_neighbours_of_skewed_and_repeated_rows(spark):
+    """One heavily skewed feature and many identical rows: every row gets its true neighbours."""
+    import random
+
+    from chronolake.ml import smote as S
+
+    rnd = random.Random(4)
+    rows = [(i, float(int(1.02 ** rnd.randint(0, 900))), float(rnd.randint(0, 2))) for i in range(500)]
+    rows += [(i, 1.0, 0.0) for i in range(500, 900)]
+    df = spark.createDataFrame(rows, "pid bigint, a double, b double")
+    got = {}
+    for r in exact_neighbours(df, "pid", ["a", "b"], 5).collect():
+        got.setdefault(r["pid"], {})[r["rank"]] = r["neighbour"]
+    for i, a, b in rows:
+        want = sorted((((a - c) ** 2 + (b - d) ** 2) ** 0.5, j) for j, c, d in rows if j != i)[:5]
+        assert [got[i][rank] for rank in range(5)] == [j for _, j in want]
+    distinct = df.dropDuplicates(["a", "b"])
+    n = distinct.count()
+    largest = max(r["count"] for r in S._with_buckets(distinct, ["a", "b"], 42, 0, n)[0].groupBy("_b").count().collect())
+    assert largest < n / 2
+
+
+def test_medians_of_a_skewed_column(spark):
+    from statistics import median
+
+    from chronolake.ml.ranking import medians
+
+    values = [1.0] * 40 + [float(i) for i in range(900)] + [10.0**k for k in range(3, 200)]
+    df = spark.createDataFrame([(v, None if v > 50 else v) for v in values], "v double, w double")
+    assert medians(df, ["v", "w"]) == {"v": median(values), "w": median(v for v in values if v <= 50)}

@@ -1,5 +1,6 @@
 """Reports against their DuckDB statements, and the fan-out arithmetic on built rows."""
 
+import os
 import datetime as dt
 
 import pytest
@@ -94,3 +95,16 @@ def test_follow_churn_counts_closed_active_edges(spark, tmp_root):
         f"{tmp_root}/follows.parquet")
     got = sorted(tuple(r) for r in R.follow_churn_by_month(spark, tmp_root).collect())
     assert got == [(9, 2026, 2, 1), (9, 2026, 3, 1)]
+
+
+def test_report_tables_are_written_with_declared_types(spark, sf0001):
+    from chronolake.plans import reports
+
+    for name in ("top_account_growth_per_year", "advertiser_quarterly_spend", "post_popularity_score", "user_top_hashtags"):
+        df = getattr(reports, name)(spark, sf0001)
+        (folder,) = {os.path.dirname(path) for path in df.inputFiles()}
+        assert folder.endswith(f"/{name}")
+        table = spark.read.parquet(folder)
+        assert table.dtypes == df.dtypes
+        assert ", ".join(f"{c} {t}" for c, t in table.dtypes) == reports.REPORT_SCHEMAS[name]
+        assert table.count() > 0
