@@ -226,7 +226,7 @@ def label_languages(docs: DataFrame, model: LanguageModel, penalty: float = 12.0
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
-        for block in text_blocks(batches, size=1 << 25):
+        for block in text_blocks(batches, size=1 << 23):
             n = block.num_rows
             if model.languages:
                 parts, scores, first = [], [], 0
