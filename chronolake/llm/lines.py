@@ -174,7 +174,7 @@ def without_repeated_lines(
     id_col: str = "doc_id",
     text_col: str = "text",
     frequent_keys: int = 10_000,
-    shard_keys: int = 1 << 16,
+    shard_keys: int = 1 << 13,
 ) -> DataFrame:
     """``docs`` with ``text_col`` rebuilt from the lines that stay, plus ``n_lines`` and ``n_dropped``.
 
