@@ -1,7 +1,7 @@
 """Reports against their DuckDB statements, and the fan-out arithmetic on built rows."""
 
-import os
 import datetime as dt
+import os
 
 import pytest
 
