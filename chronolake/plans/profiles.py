@@ -39,7 +39,7 @@ def master_view(spark: SparkSession, source_dir: str, how: str = "inner") -> Dat
     current account.  Both sides are one row per id, so the join is a plain
     sort-merge (or broadcast, when AQE sees a small side).
     """
-    accounts = current_state(spark, source_dir, S.ACCOUNTS)
+    accounts = current_state(spark, source_dir, S.ACCOUNTS, columns=["account_name", "is_group"])
     return join_master(accounts, D.latest_details(D.staged_details(spark, source_dir)), how)
 
 

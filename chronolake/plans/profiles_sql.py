@@ -3,8 +3,6 @@ over the source tables (the details feed parsed with DuckDB's JSON functions).""
 
 from __future__ import annotations
 
-from chronolake.plans.checks_sql import ACCOUNT_RAW_COLUMNS
-
 # Every record of every feed file, typed like the staging table.
 DETAIL_RECORDS_SQL = """
 WITH recs AS (
@@ -54,8 +52,6 @@ SELECT file_name, arrived_at, record_index, userId,
 FROM typed WHERE userId IS NOT NULL
 """
 
-_ACCOUNT_ORDER = ", ".join(f"{c} ASC NULLS FIRST" for c in ACCOUNT_RAW_COLUMNS)
-
 MASTER_VIEW_SQL = f"""
 WITH details AS ({DETAIL_RECORDS_SQL}),
 latest AS (
@@ -67,7 +63,7 @@ latest AS (
 ),
 acc AS (
   SELECT account_id, account_name, is_group FROM (
-    SELECT *, row_number() OVER (PARTITION BY account_id ORDER BY {_ACCOUNT_ORDER}) AS rn
+    SELECT *, row_number() OVER (PARTITION BY account_id ORDER BY account_name NULLS FIRST, is_group NULLS FIRST) AS rn
     FROM accounts WHERE extracted_at = (SELECT max(extracted_at) FROM accounts) AND account_id IS NOT NULL
   ) WHERE rn = 1
 )

@@ -54,12 +54,13 @@ def current_state(
 ) -> DataFrame:
     """Latest extract of an entity's table, NULL keys dropped, one row per key.
 
-    Where rows sharing a key are copies, only the key and ``columns`` are read;
-    otherwise every column takes part in the fixed choice among conflicting rows.
+    Only the key and ``columns`` are read (all columns if not given).  Where a key
+    has several different rows, the smallest combination of the columns read is
+    kept; it always stems from one row of the table.
     """
     df = latest_extract(read_table(spark, source_dir, spec.table)).drop("extracted_at")
-    if columns is not None and spec.copies_per_key:
-        df = df.select(*spec.keys, *[c for c in columns if c not in spec.keys])
+    if columns is not None:
+        df = df.select(*[c for c in df.columns if c in {*spec.keys, *columns}])
     df = one_row_per_key(drop_null_keys(df, spec.keys), spec.keys)
     return spec.cleaned(df) if clean else df
 
@@ -299,9 +300,12 @@ def _post_children(state: StateFn):
     return reacts, comments, links
 
 
+LIVE_POST_COLUMNS = ("author_id", "visibility", "created_at_time", "language_code", "is_deleted")
+
+
 def live_posts(state: StateFn, cal: DataFrame) -> DataFrame:
     """Current posts not deleted, placed on their calendar month (NULL when unmatched)."""
-    posts = state(S.POSTS, clean=True).where(F.col("is_deleted") == F.lit(False))
+    posts = state(S.POSTS, clean=True, columns=LIVE_POST_COLUMNS).where(F.col("is_deleted") == F.lit(False))
     cal = cal.select("time_id", "year", "month")
     return posts.join(cal, posts.created_at_time == cal.time_id, "left")
 
@@ -329,11 +333,9 @@ def popularity_rows(state: StateFn, cal: DataFrame) -> DataFrame:
 POST_POPULARITY_SCORE_SQL = """
 WITH posts_l AS (
   SELECT * FROM (
-    SELECT post_id, post_text, author_id, visibility, created_at_time, reply_to_post_time,
-           language_code, advertisement_id, is_deleted,
-           row_number() OVER (PARTITION BY post_id ORDER BY post_text NULLS FIRST, author_id NULLS FIRST,
-             visibility NULLS FIRST, created_at_time NULLS FIRST, reply_to_post_time NULLS FIRST,
-             language_code NULLS FIRST, advertisement_id NULLS FIRST, is_deleted NULLS FIRST) AS rn
+    SELECT post_id, author_id, visibility, created_at_time, language_code, is_deleted,
+           row_number() OVER (PARTITION BY post_id ORDER BY author_id NULLS FIRST, visibility NULLS FIRST,
+             created_at_time NULLS FIRST, language_code NULLS FIRST, is_deleted NULLS FIRST) AS rn
     FROM posts WHERE extracted_at = (SELECT max(extracted_at) FROM posts) AND post_id IS NOT NULL
   ) WHERE rn = 1 AND is_deleted = false
 ),
@@ -430,10 +432,7 @@ WITH acc AS (
 ),
 posts_l AS (
   SELECT post_id, author_id FROM (
-    SELECT post_id, author_id, row_number() OVER (PARTITION BY post_id ORDER BY post_text NULLS FIRST,
-             author_id NULLS FIRST, visibility NULLS FIRST, created_at_time NULLS FIRST,
-             reply_to_post_time NULLS FIRST, language_code NULLS FIRST, advertisement_id NULLS FIRST,
-             is_deleted NULLS FIRST) AS rn
+    SELECT post_id, author_id, row_number() OVER (PARTITION BY post_id ORDER BY author_id NULLS FIRST) AS rn
     FROM posts WHERE extracted_at = (SELECT max(extracted_at) FROM posts) AND post_id IS NOT NULL
   ) WHERE rn = 1
 ),
@@ -472,8 +471,8 @@ def user_top_hashtags(spark: SparkSession, source_dir: str, top_ranks: int = 3)
 
 
 def top_hashtags(state: StateFn, top_ranks: int = 3) -> DataFrame:
-    posts = state(S.POSTS).select("post_id", "author_id")
-    accounts = state(S.ACCOUNTS).select(F.col("account_id").alias("author_id"))
+    posts = state(S.POSTS, columns=["author_id"]).select("post_id", "author_id")
+    accounts = state(S.ACCOUNTS, columns=[]).select(F.col("account_id").alias("author_id"))
     counts = (
         tag_links(state)
         .join(posts, "post_id")
@@ -494,10 +493,8 @@ def top_hashtags(state: StateFn, top_ranks: int = 3) -> DataFrame:
 HASHTAG_MONTHLY_USAGE_SQL = """
 WITH posts_l AS (
   SELECT post_id, created_at_time FROM (
-    SELECT *, row_number() OVER (PARTITION BY post_id ORDER BY post_text NULLS FIRST,
-             author_id NULLS FIRST, visibility NULLS FIRST, created_at_time NULLS FIRST,
-             reply_to_post_time NULLS FIRST, language_code NULLS FIRST, advertisement_id NULLS FIRST,
-             is_deleted NULLS FIRST) AS rn
+    SELECT *, row_number() OVER (PARTITION BY post_id ORDER BY author_id NULLS FIRST, visibility NULLS FIRST,
+             created_at_time NULLS FIRST, language_code NULLS FIRST, is_deleted NULLS FIRST) AS rn
     FROM posts WHERE extracted_at = (SELECT max(extracted_at) FROM posts) AND post_id IS NOT NULL
   ) WHERE rn = 1 AND is_deleted = false
 ),

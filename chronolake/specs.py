@@ -35,9 +35,6 @@ class EntitySpec:
     fail_rules: tuple[Rule, ...] = ()
     tracked: tuple[str, ...] | None = None
     id_key: str | None = None
-    # Rows sharing key and extract are copies, so a projection can be collapsed
-    # without reading the other columns.
-    copies_per_key: bool = False
 
     @property
     def drop_rules(self) -> tuple[Rule, ...]:
@@ -86,9 +83,8 @@ def _clean_advertisements(df: DataFrame) -> DataFrame:
 
 
 def _clean_posts(df: DataFrame) -> DataFrame:
-    return df.withColumns(
-        {"post_text": C.trim_spaces("post_text"), "visibility": C.sentinel_to_null("visibility")}
-    )
+    cleaned = {"post_text": C.trim_spaces("post_text"), "visibility": C.sentinel_to_null("visibility")}
+    return df.withColumns({c: value for c, value in cleaned.items() if c in df.columns})
 
 
 def _clean_hashtags(df: DataFrame) -> DataFrame:
@@ -145,7 +141,6 @@ FOLLOWS = EntitySpec(
         not_null("followed_at_time_id"),
     ),
     tracked=("followed_at_time_id", "status"),
-    copies_per_key=True,
 )
 
 ADVERTISERS = EntitySpec(
@@ -160,7 +155,6 @@ ADVERTISERS = EntitySpec(
         not_null("billing_status"),
     ),
     id_key="advertiser_id",
-    copies_per_key=True,
 )
 
 ADVERTISEMENTS = EntitySpec(
@@ -190,7 +184,6 @@ ADVERTISEMENTS = EntitySpec(
         positive("price_USD"),
     ),
     id_key="advertisement_id",
-    copies_per_key=True,
 )
 
 POSTS = EntitySpec(
@@ -231,7 +224,6 @@ HASHTAGS = EntitySpec(
     clean=_clean_hashtags,
     warn_rules=(not_null("hashtag_id"), positive("hashtag_id"), not_null("first_use_time")),
     id_key="hashtag_id",
-    copies_per_key=True,
 )
 
 POST_HASHTAG = EntitySpec(
@@ -270,7 +262,6 @@ COMMENTS = EntitySpec(
     ),
     tracked=("comment_text", "status"),
     id_key="comment_id",
-    copies_per_key=True,
 )
 
 REACTIONS = EntitySpec(
@@ -288,7 +279,6 @@ REACTIONS = EntitySpec(
     ),
     tracked=("reaction_type",),
     id_key="reaction_id",
-    copies_per_key=True,
 )
 
 CALENDAR_COLS = ("date", "year", "month", "day", "quarter", "week_number", "half_year")
