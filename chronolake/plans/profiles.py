@@ -58,6 +58,12 @@ def account_master_view(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def account_master_view_all_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The master view with every current account; those without profile details have
+    NULL in its details columns, so account totals are complete."""
+    return master_view(spark, source_dir, how="left")
+
+
 PROFILE_COLUMNS = ("verificationConfidence", "is_group", "accountAgeCategory", "potentialBot")
 
 
@@ -246,3 +252,62 @@ def account_details_history(spark: SparkSession, source_dir: str) -> DataFrame:
     hist_path = f"{root}/history/account_details"
     hist.write.mode("overwrite").parquet(hist_path)
     return spark.read.parquet(hist_path)
+
+
+# Fields compared between two records of a user, in report order, and how they compare.
+COMPARED_FIELDS = {
+    "friendsCount": ("friendsCount", "number"),
+    "favouritesCount": ("favouritesCount", "number"),
+    "listedCount": ("listedCount", "number"),
+    "location": ("location", "text"),
+    "rawDescription": ("rawDescription", "text"),
+    "createdYear": ("accountMetadata.accountAge.createdYear", "number"),
+    "createdMonth": ("accountMetadata.accountAge.createdMonth", "number"),
+    "accountAgeCategory": ("accountMetadata.accountAge.accountAgeCategory", "text"),
+    "isVerified": ("accountMetadata.verificationStatus.isVerified", "flag"),
+    "verificationConfidence": ("accountMetadata.verificationStatus.verificationConfidence", "text"),
+    "potentialBot": ("analyticsFlags.potentialBot", "flag"),
+    "potentialInfluencer": ("analyticsFlags.potentialInfluencer", "flag"),
+    "profileCompletenessScore": ("profileAnalysis.profileCompletenessScore", "number"),
+    "networkType": ("networkFeatures.networkType", "text"),
+    "influenceScore": ("networkFeatures.influenceIndicators.influenceScore", "number"),
+}
+
+
+def _comparable(path: str, kind: str):
+    value = F.col(f"record.{path}")
+    if kind == "number":
+        return value.try_cast("double")
+    if kind == "flag":
+        return C.text_flag(value)
+    return F.nullif(value, F.lit("")) if path == "location" else value
+
+
+def duplicate_user_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each re-sent user record, the record before it, and the fields that changed.
+
+    Numbers sent as text equal numbers and ``true`` equals 1; an absent field equals
+    another absent one.  The window per user sorts and spills; it keeps one row back.
+    """
+    records = D.detail_records(spark, source_dir).select(
+        C.digits_to_bigint(F.col("record.userId")).alias("userId"),
+        "file_name",
+        "arrived_at",
+        "record_index",
+        F.struct(*[_comparable(*how).alias(field) for field, how in COMPARED_FIELDS.items()]).alias("now"),
+    )
+    w = Window.partitionBy("userId").orderBy("arrived_at", "file_name", "record_index")
+    place = F.struct("file_name", "record_index", "now")
+    pairs = records.where(F.col("userId").isNotNull()).withColumn("before", F.lag(place).over(w))
+    changed = [
+        F.when(~F.col(f"now.{f}").eqNullSafe(F.col(f"before.now.{f}")), F.lit(f)) for f in COMPARED_FIELDS
+    ]
+    return pairs.where(F.col("before").isNotNull()).select(
+        "userId",
+        "file_name",
+        "record_index",
+        F.col("before.file_name").alias("previous_file_name"),
+        F.col("before.record_index").alias("previous_record_index"),
+        (F.col("file_name") == F.col("before.file_name")).alias("same_file"),
+        F.concat_ws(", ", *changed).alias("changed_fields"),
+    )

@@ -52,15 +52,15 @@ SELECT file_name, arrived_at, record_index, userId,
 FROM typed WHERE userId IS NOT NULL
 """
 
+LATEST_DETAILS_SQL = f"""
+SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY userId ORDER BY arrived_at DESC, file_name DESC, record_index DESC) AS rn
+  FROM ({DETAIL_RECORDS_SQL})
+) WHERE rn = 1
+"""
+
 MASTER_VIEW_SQL = f"""
-WITH details AS ({DETAIL_RECORDS_SQL}),
-latest AS (
-  SELECT * FROM (
-    SELECT *, row_number() OVER (PARTITION BY userId
-                                 ORDER BY arrived_at DESC, file_name DESC, record_index DESC) AS rn
-    FROM details
-  ) WHERE rn = 1
-),
+WITH latest AS ({LATEST_DETAILS_SQL}),
 acc AS (
   SELECT account_id, account_name, is_group FROM (
     SELECT *, row_number() OVER (PARTITION BY account_id ORDER BY account_name NULLS FIRST, is_group NULLS FIRST) AS rn
@@ -74,6 +74,7 @@ FROM acc a JOIN latest l ON a.account_id = l.userId
 """
 
 ACCOUNT_MASTER_VIEW_SQL = MASTER_VIEW_SQL
+ACCOUNT_MASTER_VIEW_ALL_ACCOUNTS_SQL = MASTER_VIEW_SQL.replace("acc a JOIN latest", "acc a LEFT JOIN latest")
 
 BOT_FEATURES_SQL = f"""
 SELECT account_id, coalesce(CAST(is_group AS INTEGER), 0) AS is_group, profileCompletenessScore, friendsCount,
@@ -241,3 +242,61 @@ SELECT userId, {", ".join(_DETAIL_VALUES)}, valid_from,
        lead(valid_from) OVER (PARTITION BY userId ORDER BY valid_from, vid) IS NULL AS is_current
 FROM g
 """
+
+
+def _duplicates_sql() -> str:
+    numbers = {
+        "friendsCount": "friendsCount",
+        "favouritesCount": "favouritesCount",
+        "listedCount": "listedCount",
+        "createdYear": "accountMetadata.accountAge.createdYear",
+        "createdMonth": "accountMetadata.accountAge.createdMonth",
+        "profileCompletenessScore": "profileAnalysis.profileCompletenessScore",
+        "influenceScore": "networkFeatures.influenceIndicators.influenceScore",
+    }
+    texts = {
+        "location": "location",
+        "rawDescription": "rawDescription",
+        "accountAgeCategory": "accountMetadata.accountAge.accountAgeCategory",
+        "verificationConfidence": "accountMetadata.verificationStatus.verificationConfidence",
+        "networkType": "networkFeatures.networkType",
+    }
+    flags = {
+        "isVerified": "accountMetadata.verificationStatus.isVerified",
+        "potentialBot": "analyticsFlags.potentialBot",
+        "potentialInfluencer": "analyticsFlags.potentialInfluencer",
+    }
+    order = (
+        "friendsCount", "favouritesCount", "listedCount", "location", "rawDescription", "createdYear", "createdMonth",
+        "accountAgeCategory", "isVerified", "verificationConfidence", "potentialBot", "potentialInfluencer",
+        "profileCompletenessScore", "networkType", "influenceScore",
+    )
+    values = [f"TRY_CAST(json_extract_string(r, '$.{p}') AS DOUBLE) AS {f}" for f, p in numbers.items()]
+    values += [f"nullif(json_extract_string(r, '$.{p}'), '') AS {f}" if f == "location"
+               else f"json_extract_string(r, '$.{p}') AS {f}" for f, p in texts.items()]
+    values += [f"CASE WHEN json_extract_string(r, '$.{p}') IN ('true', '1') THEN 1 "
+               f"WHEN json_extract_string(r, '$.{p}') IN ('false', '0') THEN 0 END AS {f}" for f, p in flags.items()]
+    changed = ", ".join(f"CASE WHEN {f} IS DISTINCT FROM lag({f}) OVER w THEN '{f}' END" for f in order)
+    return f"""
+WITH recs AS (
+  SELECT f.file_name, f.arrived_at, CAST(t.i AS INTEGER) AS record_index, json_extract(f.body, '$[' || t.i || ']') AS r
+  FROM detail_files f, range(CAST(json_array_length(f.body) AS BIGINT)) t(i)
+),
+typed AS (
+  SELECT file_name, arrived_at, record_index,
+         CASE WHEN regexp_full_match(json_extract_string(r, '$.userId'), '[0-9]+')
+              THEN TRY_CAST(json_extract_string(r, '$.userId') AS BIGINT) END AS userId,
+         {", ".join(values)}
+  FROM recs
+)
+SELECT * FROM (
+  SELECT userId, file_name, record_index, lag(file_name) OVER w AS previous_file_name,
+         lag(record_index) OVER w AS previous_record_index, file_name = lag(file_name) OVER w AS same_file,
+         concat_ws(', ', {changed}) AS changed_fields
+  FROM typed WHERE userId IS NOT NULL
+  WINDOW w AS (PARTITION BY userId ORDER BY arrived_at, file_name, record_index)
+) WHERE previous_file_name IS NOT NULL
+"""
+
+
+DUPLICATE_USER_RECORDS_SQL = _duplicates_sql()

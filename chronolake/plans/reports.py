@@ -23,7 +23,7 @@ from chronolake.functions import cleaning as C
 from chronolake.operators.dedup import drop_null_keys, one_row_per_key
 from chronolake.operators.rewrite import typed_overwrite
 from chronolake.session import new_workspace
-from chronolake.sources.tables import latest_extract, read_table
+from chronolake.sources.tables import EXTRACTED_AT, latest_extract, read_table
 
 
 # Declared types of the report tables, in column order.
@@ -252,13 +252,17 @@ GROUP BY 1, 2
 """
 
 
-def spend_by_quarter(advertisers: DataFrame, ads: DataFrame, cal: DataFrame) -> DataFrame:
-    """Spend per advertiser name and quarter of ad creation; advertisers without ads kept."""
-    ads = ads.select("advertiser_id", "price_USD", "created_at_time")
-    joined = advertisers.select("advertiser_id", "advertiser_name").join(ads, "advertiser_id", "left")
+def spend_by_quarter(advertisers: DataFrame, ads: DataFrame, cal: DataFrame, per: tuple[str, ...] = ()) -> DataFrame:
+    """Spend per advertiser name and quarter of ad creation; advertisers without ads kept.
+
+    With ``per``, columns of both inputs, each of their values has a report of its own.
+    """
+    ads = ads.select(*per, "advertiser_id", "price_USD", "created_at_time")
+    joined = advertisers.select(*per, "advertiser_id", "advertiser_name").join(ads, [*per, "advertiser_id"], "left")
     joined = joined.join(cal.select("time_id", "year", "quarter"), joined.created_at_time == cal.time_id, "left")
     price = F.col("price_USD").cast("double")
     return joined.groupBy(
+        *per,
         F.concat(F.col("year").cast("string"), F.lit("-"), F.col("quarter").cast("string")).alias("year_quart"),
         "advertiser_name",
     ).agg(
@@ -278,6 +282,60 @@ def advertiser_quarterly_spend(spark: SparkSession, source_dir: str) -> DataFram
     return written(spend, "advertiser_quarterly_spend", new_workspace(spark, "reports"))
 
 
+ADVERTISER_SPEND_HISTORY_SQL = """
+WITH times AS (SELECT extracted_at AS known_at FROM advertisers UNION SELECT extracted_at FROM advertisements),
+adv AS (
+  SELECT DISTINCT t.known_at, a.advertiser_id, a.advertiser_name FROM times t JOIN advertisers a
+    ON a.extracted_at = (SELECT max(x.extracted_at) FROM advertisers x WHERE x.extracted_at <= t.known_at)
+  WHERE a.advertiser_id IS NOT NULL
+),
+ads AS (
+  SELECT DISTINCT t.known_at, a.advertisement_id, a.advertiser_id, a.price_USD, a.created_at_time
+  FROM times t JOIN advertisements a
+    ON a.extracted_at = (SELECT max(x.extracted_at) FROM advertisements x WHERE x.extracted_at <= t.known_at)
+  WHERE a.advertisement_id IS NOT NULL
+)
+SELECT adv.known_at, CAST(c.year AS VARCHAR) || '-' || CAST(c.quarter AS VARCHAR) AS year_quart, adv.advertiser_name,
+       coalesce(sum(CAST(ads.price_USD AS DOUBLE)), 0) AS USD_price,
+       coalesce(sum(CAST(ads.price_USD AS DOUBLE) * 0.9), 0) AS EUR_price
+FROM adv
+LEFT JOIN ads ON adv.advertiser_id = ads.advertiser_id AND adv.known_at = ads.known_at
+LEFT JOIN calendar c ON ads.created_at_time = c.time_id
+GROUP BY 1, 2, 3
+"""
+
+
+def known_rows(df: DataFrame, times: DataFrame, keys: tuple[str, ...], columns: tuple[str, ...]) -> DataFrame:
+    """The rows of ``df`` known at each of ``times`` (column ``known_at``): those of the
+    newest extract up to then, one row per key.
+
+    Only extract times meet here (one per load), so pairing them is cheap; each row
+    then joins the times at which its extract was the newest.
+    """
+    extracts = df.select(EXTRACTED_AT).distinct()
+    newest = (
+        times.join(F.broadcast(extracts), F.col(EXTRACTED_AT) <= F.col("known_at"))
+        .groupBy("known_at")
+        .agg(F.max(EXTRACTED_AT).alias(EXTRACTED_AT))
+    )
+    rows = drop_null_keys(df.select(EXTRACTED_AT, *keys, *columns), keys)
+    rows = one_row_per_key(rows, [EXTRACTED_AT, *keys])
+    return rows.join(F.broadcast(newest), EXTRACTED_AT).drop(EXTRACTED_AT)
+
+
+def advertiser_spend_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The quarterly spend report as it would have read after each extract, which shows
+    the quarters that were restated later."""
+    advertisers, ads = (read_table(spark, source_dir, t) for t in ("advertisers", "advertisements"))
+    times = advertisers.select(EXTRACTED_AT).union(ads.select(EXTRACTED_AT)).dropna().distinct().toDF("known_at")
+    return spend_by_quarter(
+        known_rows(advertisers, times, S.ADVERTISERS.keys, ("advertiser_name",)),
+        known_rows(ads, times, S.ADVERTISEMENTS.keys, ("advertiser_id", "price_USD", "created_at_time")),
+        calendar(spark, source_dir),
+        per=("known_at",),
+    )
+
+
 def advertiser_spend_all_versions(spark: SparkSession, source_dir: str) -> DataFrame:
     """The quarterly spend report over every history version of advertisers and ads,
     as the old report computed it: an ad that changed is counted once per version."""
