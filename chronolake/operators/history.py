@@ -234,17 +234,27 @@ def merge_snapshot(
     as_of: Column,
     close_missing: bool = True,
 ) -> DataFrame:
-    """One load: merge a full snapshot into an existing history.
+    """One load: merge a full snapshot into an existing history; closed rows pass through."""
+    closed = history.where(~F.col("is_current")).select(*keys, *value_cols, *HISTORY_AUDIT)
+    return closed.unionByName(merge_current(current_rows(history), snapshot, keys, value_cols, as_of, close_missing))
 
-    Only current rows take part in the single full outer join; closed rows pass
-    through.  Unchanged keys keep their row; changed keys are closed at
+
+def merge_current(
+    current: DataFrame,
+    snapshot: DataFrame,
+    keys: Sequence[str],
+    value_cols: Sequence[str],
+    as_of: Column,
+    close_missing: bool = True,
+) -> DataFrame:
+    """The current rows after a load, and the versions that the load closed.
+
+    One full outer join.  Unchanged keys keep their row; changed keys are closed at
     ``as_of`` and reopened with the new values; keys missing from the snapshot are
     closed (unless ``close_missing`` is false); new keys open a version.
     """
     keys, value_cols = list(keys), list(value_cols)
-    cols = [*keys, *value_cols, *HISTORY_AUDIT]
-    current = history.where(F.col("is_current")).select(*cols).withColumn("_h", row_hash(value_cols))
-    closed = history.where(~F.col("is_current")).select(*cols)
+    current = current.select(*keys, *value_cols, *HISTORY_AUDIT).withColumn("_h", row_hash(value_cols))
     snap = one_row_per_key(snapshot.select(*keys, *value_cols), keys).withColumn("_h", row_hash(value_cols))
     j = current.alias("c").join(snap.alias("s"), on=keys, how="full_outer")
     in_c = F.col("c._h").isNotNull()
@@ -269,10 +279,7 @@ def merge_snapshot(
         F.when(changed | (gone & F.lit(close_missing)), close),
         F.when(changed | (~in_c & in_s), reopen),
     )
-    merged = j.select(*keys, F.explode(F.filter(options, lambda x: x.isNotNull())).alias("_v")).select(
-        *keys, "_v.*"
-    )
-    return closed.unionByName(merged)
+    return j.select(*keys, F.explode(F.filter(options, lambda x: x.isNotNull())).alias("_v")).select(*keys, "_v.*")
 
 
 def classify_changes(

@@ -210,9 +210,13 @@ def append_change_feed(spark: SparkSession, feed: DataFrame, path: str) -> DataF
     return spark.read.parquet(path)
 
 
-def account_change_feed(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Row-level change feed of the raw accounts table, appended to a change table."""
-    path = f"{new_workspace(spark, 'change-feed')}/accounts"
+def account_change_feed(spark: SparkSession, source_dir: str, change_table: str | None = None) -> DataFrame:
+    """Row-level change feed of the raw accounts table, appended to a change table.
+
+    Given the path of an existing ``change_table``, a run adds only the changes of
+    extracts that the table does not cover yet.
+    """
+    path = change_table or f"{new_workspace(spark, 'change-feed')}/accounts"
     feed = change_feed(spark, source_dir, S.ACCOUNTS)
     return append_change_feed(spark, feed, path)
 

@@ -77,13 +77,13 @@ def source_state(spark: SparkSession, source_dir: str) -> StateFn:
     return state
 
 
-def history_state(histories: dict[str, DataFrame]) -> StateFn:
-    """Current entity rows taken from history tables (keyed by source table name);
-    history rows are already cleaned."""
+def history_state(histories: dict[str, DataFrame], all_versions: bool = False) -> StateFn:
+    """Current entity rows taken from history tables (keyed by source table name), or
+    every version of them; history rows are already cleaned."""
 
     def state(spec: S.EntitySpec, clean: bool = False, columns=None) -> DataFrame:
         hist = histories[spec.table]
-        return hist.where(F.col("is_current")).select(*spec.keys, *spec.history_cols)
+        return (hist if all_versions else hist.where(F.col("is_current"))).select(*spec.keys, *spec.history_cols)
 
     return state
 
@@ -452,9 +452,13 @@ def popularity_score(rows: DataFrame) -> DataFrame:
 
 
 def post_popularity_fan_out(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The old report's multiplied counts, computed from the true counts instead of
-    joining three child tables: each count is scaled by the other two (at least 1)."""
-    rows = popularity_rows(source_state(spark, source_dir), calendar(spark, source_dir))
+    """The old report's multiplied counts per live post and reaction type."""
+    return multiplied_popularity(popularity_rows(source_state(spark, source_dir), calendar(spark, source_dir)))
+
+
+def multiplied_popularity(rows: DataFrame) -> DataFrame:
+    """Multiplied counts from the true ones, without joining three child tables: each
+    count is scaled by the other two (at least 1)."""
 
     def at_least_one(c):
         return F.greatest(F.col(c), F.lit(1))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,8 +39,11 @@ def account_change_stream(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def account_history_stream(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Tracked account history kept current from the change feed read as a stream."""
-    paths = _change_stream_job(spark, source_dir, S.ACCOUNTS, maintain_history=True)
+    """Tracked account history kept current from the change feed read as a stream.
+
+    The feed is history already accepted, so no fail rule stops it.
+    """
+    paths = _change_stream_job(spark, source_dir, replace(S.ACCOUNTS, fail_rules=()), maintain_history=True)
     return CS.current_history(spark, paths).select(
         *S.ACCOUNTS.keys, *S.ACCOUNTS.history_cols, "valid_from", "valid_to", "is_current"
     )

@@ -1,11 +1,14 @@
 """Pipelines: the raw-layer manifest and the load-by-load history."""
 
+import datetime as dt
+import os
+
 import pytest
 
 from chronolake import specs as S
 from chronolake.operators import history as H
 from chronolake.operators.dedup import drop_null_keys
-from chronolake.plans import checks_sql, jobs
+from chronolake.plans import checks_sql, history, jobs, reports
 from chronolake.sources.tables import read_table
 from oracle import assert_same, duck
 
@@ -27,3 +30,53 @@ def test_load_by_load_history_equals_backfill(spark, sf0001, tmp_root, table):
 
     assert gate == []
     assert rows(merged) == rows(backfill)
+
+
+def _accounts(rows):
+    """Made-up account rows: id, name, login and extract time."""
+    return [(k, name, False, "A", "B", "C", "u", "i", "b", login, "hidden", "m", at) for k, name, login, at in rows]
+
+
+T1, T2, T3 = (dt.datetime(2026, m, 1) for m in (1, 2, 3))
+
+
+@pytest.fixture()
+def broken_second_load(spark, sf0001, tmp_root):
+    """A folder whose second accounts extract has a NULL login."""
+    rows = [(1, "a", "x", T1), (2, "b", "x", T1), (1, "bad", None, T2), (1, "c", "x", T3), (None, "n", None, T3)]
+    schema = read_table(spark, sf0001, "accounts").schema
+    spark.createDataFrame(_accounts(rows), schema).write.parquet(f"{tmp_root}/accounts.parquet")
+    return tmp_root
+
+
+def test_rejected_load_leaves_history_alone_and_is_recorded(spark, broken_second_load):
+    root = f"{broken_second_load}/lake"
+    history, rejected = jobs.load_history(spark, broken_second_load, S.ACCOUNTS, root)
+    got = sorted((r.account_id, r.account_name, r.valid_from, r.is_current) for r in history.collect())
+    assert got == [(1, "a", T1, False), (1, "c", T3, True), (2, "b", T1, False)]
+    assert rejected == [("accounts", T2, "login IS NOT NULL", 1)]
+    raw = spark.read.parquet(f"{root}/bronze/accounts")
+    assert [(r.account_id, r.account_name) for r in raw.collect()] == [(1, "c")]
+    closed_by_first = [p for p in os.listdir(f"{root}/silver/{S.ACCOUNTS.entity}/load=0001") if "is_current" in p]
+    assert closed_by_first == ["is_current=true"]
+
+
+def test_merged_history_equals_one_pass(spark, broken_second_load):
+    merged = jobs.account_history_merged(spark, broken_second_load)
+    one_pass = history.account_history(spark, broken_second_load)
+    assert merged.count() == 3 and jobs.history_differences(merged, one_pass).count() == 0
+    assert jobs.history_differences(merged.limit(1), one_pass).count() == 2
+
+
+def test_change_table_is_only_extended(spark, sf0001, tmp_root):
+    table = f"{tmp_root}/changes"
+    first = history.account_change_feed(spark, sf0001, table).count()
+    assert first > 0 and history.account_change_feed(spark, sf0001, table).count() == first
+
+
+def test_batch_job_publishes_reports_and_rejected_loads(spark, sf0001, tmp_root):
+    tables = {(r.layer, r.table_name): r.rows for r in jobs.snapshot_history_job(spark, sf0001, tmp_root).collect()}
+    assert len([t for t in tables if t[0] == "gold"]) == 5 and all(n > 0 for t, n in tables.items() if t[0] != "metrics")
+    assert ("metrics", "rejected_loads") in tables
+    growth = spark.read.parquet(f"{tmp_root}/gold/top_account_growth_per_year")
+    assert_same(growth, duck(sf0001), reports.TOP_ACCOUNT_GROWTH_PER_YEAR_SQL)
