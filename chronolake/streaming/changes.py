@@ -7,12 +7,12 @@ Each micro-batch is handled in ``foreachBatch``:
 2. fail rules are checked; a broken rule raises and nothing of the batch is published;
 3. the cleaned change rows are written to the raw change log, one folder per batch
    id, overwritten on a retry of the same batch, so a replay never duplicates;
-4. optionally, the history of the keys touched by the batch is rebuilt from the
-   whole log of those keys and swapped into a new history state.
+4. optionally, the history of the parts touched by the batch is rebuilt from their log.
 
-Because affected keys are rebuilt from the log in sequence order, late changes
-land in their place and the final history is the same whatever the batching or
-arrival order.  The file source checkpoint makes a restart skip files already
+Log and history are split into parts by a hash of the key; a batch reads and writes
+only the parts that hold its keys.  Because these are rebuilt from the log in
+sequence order, late changes land in their place and the final history is the same
+whatever the batching or arrival order.  The file source checkpoint makes a restart skip files already
 processed.
 """
 
@@ -22,7 +22,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+from pyspark.sql import types as T
 
 from chronolake.operators.history import apply_changes
 from chronolake.operators.quality import enforce, violation_counts
@@ -30,11 +30,17 @@ from chronolake.specs import EntitySpec
 
 SEQUENCE = "_commit_timestamp"
 CHANGE_TYPE = "_change_type"
+BATCH, PART = "batch_id", "key_part"
 
 
 @dataclass(frozen=True)
 class ChangeStreamPaths:
+    """Where a change stream keeps its tables, and in how many parts it splits log and
+    history.  ``parts`` stays fixed for the life of a stream; choose it so that one
+    part's log fits a task comfortably."""
+
     root: str
+    parts: int = 8
 
     @property
     def log(self) -> str:
@@ -68,15 +74,16 @@ def change_stream(spark: SparkSession, folder: str, schema, max_files_per_trigge
     return reader.parquet(folder)
 
 
-def _latest_state(spark: SparkSession, path: str, before_batch: int) -> DataFrame | None:
-    try:
-        states = spark.read.parquet(path)
-    except AnalysisException:
-        return None
-    done = states.where(F.col("batch_id") < before_batch).agg(F.max("batch_id")).collect()[0][0]
-    if done is None:
-        return None
-    return states.where(F.col("batch_id") == done).drop("batch_id")
+def _read_parts(spark: SparkSession, path: str, columns: T.StructType) -> DataFrame:
+    """A table with a folder per batch and, in it, per part; empty if nothing is there yet."""
+    folders = [T.StructField(BATCH, T.LongType()), T.StructField(PART, T.IntegerType())]
+    return spark.read.schema(T.StructType([*columns.fields, *folders])).parquet(path)
+
+
+def _write_parts(df: DataFrame, keys: list[str], parts: int, path: str) -> None:
+    """Write ``df`` with all rows of a key in the same part, one task per part."""
+    part = F.pmod(F.xxhash64(*keys), F.lit(parts)).cast("int")
+    df.withColumn(PART, part).repartition(PART).write.partitionBy(PART).mode("overwrite").parquet(path)
 
 
 def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, spec: EntitySpec, paths: ChangeStreamPaths,
@@ -87,17 +94,15 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, spec: Enti
             f"{paths.metrics}/batch_id={batch_id}"
         )
     enforce(batch, spec.fail_rules)
-    batch.write.mode("overwrite").parquet(f"{paths.log}/batch_id={batch_id}")
+    keys = list(spec.keys)
+    _write_parts(batch, keys, paths.parts, f"{paths.log}/{BATCH}={batch_id}")
     if not maintain_history:
         return
-    logged = spark.read.parquet(f"{paths.log}/batch_id={batch_id}")
-    keys = list(spec.keys)
-    touched = logged.select(*keys).distinct()
-    log = spark.read.parquet(paths.log).where(F.col("batch_id") <= batch_id).drop("batch_id")
-    rebuilt = apply_changes(log.join(touched, keys, "left_semi"), keys, spec.history_cols, spec.tracked)
-    previous = _latest_state(spark, paths.history, batch_id)
-    state = rebuilt if previous is None else previous.join(touched, keys, "left_anti").unionByName(rebuilt)
-    state.write.mode("overwrite").parquet(f"{paths.history}/batch_id={batch_id}")
+    log = _read_parts(spark, paths.log, batch.schema)
+    touched = [row[0] for row in log.where(F.col(BATCH) == batch_id).select(PART).distinct().collect()]
+    changes = log.where((F.col(BATCH) <= batch_id) & F.col(PART).isin(touched)).drop(BATCH, PART)
+    rebuilt = apply_changes(changes, keys, spec.history_cols, spec.tracked)
+    _write_parts(rebuilt, keys, paths.parts, f"{paths.history}/{BATCH}={batch_id}")
 
 
 def run_change_stream(
@@ -124,12 +129,14 @@ def run_change_stream(
 
 def logged_changes(spark: SparkSession, paths: ChangeStreamPaths) -> DataFrame:
     """Every change row the stream has logged."""
-    return spark.read.parquet(paths.log).drop("batch_id")
+    return spark.read.parquet(paths.log).drop(BATCH, PART)
 
 
 def current_history(spark: SparkSession, paths: ChangeStreamPaths) -> DataFrame:
-    """The newest complete history state."""
-    state = _latest_state(spark, paths.history, 1 << 62)
-    if state is None:
-        raise RuntimeError("the change stream has not produced a history yet")
-    return state
+    """The history: each part as the last batch that touched it left it.
+
+    The newest batch of each part is one row per part, hence the broadcast.
+    """
+    states = spark.read.parquet(paths.history)
+    newest = states.groupBy(PART).agg(F.max(BATCH).alias(BATCH))
+    return states.join(F.broadcast(newest), [PART, BATCH]).drop(BATCH, PART)

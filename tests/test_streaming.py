@@ -121,3 +121,20 @@ def test_first_seen_when_one_batch_holds_two_extracts(spark, tmp_root):
     run_first_seen(stream, "reaction_id", "extracted_at", ["post_id", "reaction_type"], f"{tmp_root}/o", f"{tmp_root}/c")
     got = sorted(tuple(r) for r in spark.read.parquet(f"{tmp_root}/o").drop("batch_id").collect())
     assert got == [(1, 5, "early", T1), (2, 6, "x", T2)]
+
+
+def test_small_batch_leaves_other_parts_alone(spark, tmp_root):
+    paths = CS.ChangeStreamPaths(f"{tmp_root}/stream", parts=16)
+
+    def apply(rows, batch_id):
+        changes = CS.clean_changes(spark.createDataFrame(rows, CHANGE_SCHEMA), S.ACCOUNTS)
+        CS.apply_batch(spark, changes, batch_id, S.ACCOUNTS, paths, maintain_history=True)
+
+    apply([change(k, "a", "insert", 1, T1) for k in range(1, 41)], 0)
+    apply([change(7, "b", "update_postimage", 2, T2)], 1)
+    apply([], 2)
+    written = [d for d in os.listdir(f"{paths.history}/batch_id=1") if d.startswith("key_part")]
+    assert len(written) == 1
+    history = CS.current_history(spark, paths)
+    assert history.count() == 41 and history.where("is_current").count() == 40
+    assert {r.account_name for r in history.where("account_id = 7").collect()} == {"a", "b"}
