@@ -91,19 +91,45 @@ def _joined(parent: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
             parent = parent[parent]
 
 
+def _largest_trees(parent: np.ndarray, number: np.ndarray) -> np.ndarray:
+    """The root of the largest tree in each bucket; ``number`` counts the buckets from 0, row by row."""
+    roots, sizes = np.unique(parent, return_counts=True)
+    order = np.lexsort((sizes, number[roots]))
+    last = np.append(np.diff(number[roots[order]]) != 0, True)
+    return roots[order][last]
+
+
 def bucket_links(bucket: np.ndarray, bits: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Row pairs that connect all rows of a bucket which differ in at most ``max_bits`` bits, directly or over others."""
+    """Row pairs that connect all rows of a bucket which differ in at most ``max_bits`` bits, directly or over others.
+
+    Every row meets the following ones, one step further each time.  Rows of a bucket's
+    largest tree soon stop looking for each other: then only the rows outside it look,
+    ahead and behind, so a dense group costs about its size and not its square.
+    """
     distances = np.bitwise_count(bits[:, None] ^ REFERENCES[None, :]).astype(np.int8)
     order = np.lexsort((distances[:, 0], bucket))
     bucket, bits, distances = bucket[order], bits[order], distances[order]
-    parent, rows, step = np.arange(len(bits)), np.arange(len(bits)), 1
-    while rows.size:
-        rows = rows[rows + step < len(bits)]
-        rows = rows[(bucket[rows] == bucket[rows + step]) & (distances[rows + step, 0] - distances[rows, 0] <= max_bits)]
-        left = rows[parent[rows] != parent[rows + step]]
+    parent, number = np.arange(len(bits)), np.cumsum(np.diff(bucket, prepend=bucket[:1]) != 0)
+
+    def meets(left: np.ndarray) -> np.ndarray:
+        right = left + step
+        return (bucket[left] == bucket[right]) & (distances[right, 0] - distances[left, 0] <= max_bits)
+
+    ahead, behind, step = np.arange(len(bits)), np.arange(0), 1
+    while ahead.size or behind.size:
+        ahead = ahead[ahead + step < len(bits)]
+        ahead = ahead[meets(ahead)]
+        behind = behind[behind >= step]
+        behind = behind[meets(behind - step)]
+        left = np.concatenate([ahead, behind - step])
+        left = left[parent[left] != parent[left + step]]
         left = left[np.abs(distances[left] - distances[left + step]).max(axis=1, initial=0) <= max_bits]
         left = left[np.bitwise_count(bits[left] ^ bits[left + step]) <= max_bits]
         parent = _joined(parent, left, left + step)
+        if step >= 8 and not step & (step - 1):
+            outside = np.flatnonzero(parent != _largest_trees(parent, number)[number])
+            ahead = np.intersect1d(ahead, outside, assume_unique=True)
+            behind = outside
         step += 1
     linked = np.flatnonzero(parent != np.arange(len(parent)))
     return order[linked], order[parent[linked]]
@@ -175,7 +201,10 @@ def near_duplicate_groups(
 
 
 def one_per_group(spark: SparkSession, docs: DataFrame, shingle: int = 4, max_bits: int = 4, id_col: str = "doc_id") -> DataFrame:
-    """``docs`` with one document of each near-duplicate group, the one with the smallest id.  Rows without an id go."""
+    """``docs`` with one document of each near-duplicate group, the one with the smallest id.
+
+    Rows that repeat that id are the same document and all stay.  Rows without an id go.
+    """
     groups = near_duplicate_groups(spark, docs, shingle, max_bits, id_col)
     kept = groups.where(F.col(id_col) == F.col("component_id")).select(id_col).distinct()
     return docs.join(kept, id_col, "left_semi")

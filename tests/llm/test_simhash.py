@@ -52,6 +52,22 @@ def test_groups_match_comparing_every_pair(spark, docs):
     assert {i: r["component_id"] for i, r in found.items()} == plain_groups(prints)
 
 
+def test_links_inside_buckets_match_comparing_every_pair():
+    rnd = np.random.default_rng(2)
+    for flips in (1, 3, 5, 6):
+        centers = rnd.integers(0, 2**64, 3, dtype=np.uint64)
+        bits, bucket = centers[rnd.integers(0, 3, 300)], np.sort(rnd.integers(0, 4, 300))
+        for _ in range(flips):
+            bits = bits ^ (np.uint64(1) << rnd.integers(0, 64, 300).astype(np.uint64))
+        group = np.arange(300)
+        for a, b in zip(*S.bucket_links(bucket, bits, 4)):
+            group[group == group[a]] = group[b]
+        found = {tuple(np.flatnonzero(group == g)) for g in group}
+        # Rows of different buckets are set apart by bits above the 64.
+        root = plain_groups({i: int(x) | (1 << (5 * int(b) + 5)) - 1 << 64 for i, (x, b) in enumerate(zip(bits, bucket))})
+        assert found == {tuple(i for i in root if root[i] == r) for r in root.values()}
+
+
 def test_dense_group_gives_a_tree_of_links():
     rnd = np.random.default_rng(1)
     center = rnd.integers(0, 2**64, 1, dtype=np.uint64)
