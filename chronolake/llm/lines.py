@@ -175,13 +175,15 @@ def without_repeated_lines(
     text_col: str = "text",
     frequent_keys: int = 10_000,
     shard_keys: int = 1 << 13,
+    counts: bool = True,
 ) -> DataFrame:
     """``docs`` with ``text_col`` rebuilt from the lines that stay, plus ``n_lines`` and ``n_dropped``.
 
     A line whose key has ``min_chars`` or more characters and occurs in at least two
     documents stays only in the one with the smallest id, each time it occurs there.
     ``n_lines`` counts the lines before dropping; both columns replace any of the same
-    name.  A null text counts as one empty line and comes back empty.  Rows that
+    name, in any case.  Without ``counts`` they are left out, and columns of ``docs``
+    named like them stay.  A null text counts as one empty line and comes back empty.  Rows that
     repeat an id count as one document.  Rows without an id keep all their lines.
 
     ``frequent_keys`` bounds the index that every task holds, ``shard_keys`` the
@@ -221,7 +223,8 @@ def without_repeated_lines(
                 ["rest", "text", "n_lines", "n_dropped"],
             )
 
-    others_of = [name for name in docs.columns if name not in (text_col, "n_lines", "n_dropped")]
+    replaced = ("n_lines", "n_dropped") if counts else ()
+    others_of = [name for name in docs.columns if name != text_col and name.lower() not in replaced]
     rows = docs.select(
         F.struct(*[F.col(f"`{name}`") for name in others_of]).alias("rest"),
         F.col(id_col).cast("bigint").alias("doc"),
@@ -231,4 +234,4 @@ def without_repeated_lines(
     schema = StructType([joined.schema["rest"]]).add("text", "string").add("n_lines", "long").add("n_dropped", "long")
     rebuilt = joined.mapInArrow(rebuild, schema)
     kept = [F.col("text").alias(text_col) if name == text_col else F.col(f"rest.`{name}`") for name in docs.columns if name in (text_col, *others_of)]
-    return rebuilt.select(*kept, "n_lines", "n_dropped")
+    return rebuilt.select(*kept, *replaced)

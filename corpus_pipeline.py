@@ -26,10 +26,10 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, source_dir: str) -
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents without lines that an earlier document has; ``n_chars`` follows the text."""
-    rebuilt = without_repeated_lines(spark, docs)
+    rebuilt = without_repeated_lines(spark, docs, counts=False)
     if "n_chars" in docs.columns:
         rebuilt = rebuilt.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return rebuilt.select(*docs.columns)
+    return rebuilt
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -41,7 +41,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, source_dir: str) ->
     """Documents of which test passages cover less than a twentieth."""
     items = spark.read.parquet(f"{source_dir}/benchmark.parquet")
     found = contamination(spark, docs, items).where(contaminated()).select("doc_id")
-    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(found, "doc_id", "left_anti")
 
 
 def pack(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ def docs(spark):
 
     def build(pairs, **more):
         extra = EXTRA | more
-        kinds = ", ".join(f"{name} {'string' if isinstance(value, str) else 'bigint'}" for name, value in extra.items())
+        kinds = ", ".join(f"`{name}` {'string' if isinstance(value, str) else 'bigint'}" for name, value in extra.items())
         rows = [(*pair, *extra.values()) for pair in pairs]
         return spark.createDataFrame(rows, f"doc_id bigint, text string, {kinds}")
 

@@ -23,14 +23,14 @@ def test_stages_keep_clean_documents_and_drop_the_rest(spark, docs, tmp_path):
         (7, prose(7)),
     ]
     spark.createDataFrame([(1, passage)], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
-    table = docs(rows, n_chars=0)
-    kept, names = [], []
+    table = docs(rows, n_chars=0, N_Lines=8, fingerprint=9, **{"a.b": "c"})
+    kept, columns = [], table.columns
     for name, stage in corpus_pipeline.STAGES:
         table = stage(spark, table, str(tmp_path)).cache()
         kept.append(sorted({r["doc_id"] for r in table.collect()}))
-        names.append(name)
         if name != "packing":
-            assert {"doc_id", "text", "n_chars", "row"} <= set(table.columns)
+            assert table.columns == columns
+            assert {(r["N_Lines"], r["fingerprint"], r["a.b"]) for r in table.collect()} == {(8, 9, "c")}
         if name == "line dedup":
             texts = {r["doc_id"]: (r["text"], r["n_chars"]) for r in table.collect()}
             assert shared in texts[1][0] and shared not in texts[2][0] and texts[2][1] == len(texts[2][0])
