@@ -36,3 +36,9 @@ def plain_row_hash(cols: Sequence[str], sep: str = "|") -> Column:
     ('a', NULL) with (NULL, 'a') and values containing the separator.
     """
     return F.sha2(F.concat_ws(sep, *[F.col(c).cast("string") for c in cols]), 256)
+
+
+def row_digest(cols: Sequence[str]) -> Column:
+    """128 bits that tell rows apart within one run: faster and narrower than ``row_hash``, NULL-aware."""
+    parts = [part for c in cols for part in (F.col(c).isNull(), F.col(c))]
+    return F.struct(F.xxhash64(*parts), F.xxhash64(F.lit(1), *parts))

@@ -1,5 +1,5 @@
 from chronolake.functions import cleaning as C
-from chronolake.functions.hashing import row_hash
+from chronolake.functions.hashing import row_digest, row_hash
 
 
 def one(spark, rows, schema, expr):
@@ -100,3 +100,8 @@ def test_plain_hash_confuses_shifted_nulls(spark):
     plain = [r[0] for r in df.select(plain_row_hash(["x", "y"])).collect()]
     safe = [r[0] for r in df.select(row_hash(["x", "y"])).collect()]
     assert plain[0] == plain[1] and safe[0] != safe[1]
+
+
+def test_row_digest_tells_rows_apart(spark):
+    rows = [("a", None), (None, "a"), ("ab", "c"), ("a", "bc"), ("", None), (None, ""), (None, None), ("a", None)]
+    assert len(set(one(spark, rows, "x string, y string", row_digest(["x", "y"])))) == 7

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from chronolake import specs as S
 from chronolake.operators import history as H
-from chronolake.plans.checks import check_history
-from chronolake.sources.tables import read_table
+from chronolake.plans.checks import check_histories, history_invariants_check, version_counts
+from chronolake.sources.tables import SNAPSHOT_TABLES, read_table
 
 T1 = dt.datetime(2026, 1, 1, 2)
 T2 = dt.datetime(2026, 2, 1, 2)
@@ -162,24 +162,35 @@ def test_classify_changes(spark):
     assert got == [(2, "INSERT"), (2, "UPDATE"), (3, "DELETE"), (4, "INSERT")]
 
 
-def test_invariants_hold_on_sample_tables(spark, sf001):
-    for table in ("accounts", "post_media", "reactions"):
-        spec = S.ENTITIES[table]
-        src = read_table(spark, sf001, table).dropna(subset=list(spec.keys))
-        hist = H.history_from_extracts(spec.cleaned(src), spec.keys, spec.history_cols)
-        latest = src.where(F.col("extracted_at") == src.agg(F.max("extracted_at")).collect()[0][0])
-        row = check_history(hist, latest.select(*spec.keys).distinct(), src.select(*spec.keys).distinct(), spec.keys)
-        r = row.collect()[0]
-        assert (r.multi_current, r.overlaps, r.empty_intervals, r.stale_current) == (0, 0, 0, 0), table
-        assert r.current_rows == latest.select(*spec.keys).distinct().count()
-
-
 def test_overlap_sweep_counts_pairs(spark):
-    from chronolake.plans.checks import overlapping_pairs
-
     hist = spark.createDataFrame(
-        [(1, T1, T3), (1, T2, OPEN), (1, T2, T3), (2, T1, T2), (2, T2, T3)],
-        "k bigint, valid_from timestamp, valid_to timestamp",
+        [(1, T1, T3, False), (1, T2, OPEN, True), (1, T2, T3, False), (2, T1, T2, False), (2, T2, T3, False), (3, T2, T2, True), (3, T1, T3, True)],
+        "k bigint, valid_from timestamp, valid_to timestamp, is_current boolean",
     )
-    got = {r.k: r.overlaps for r in overlapping_pairs(hist, ["k"]).collect()}
-    assert got == {1: 3, 2: 0}
+    got = {r.k: (r.current, r.empty, r.overlaps) for r in version_counts(hist, ["k"]).collect()}
+    assert got == {1: (1, 0, 3), 2: (0, 0, 0), 3: (2, 1, 0)}
+
+
+def test_invariants_find_planted_faults(spark):
+    rows = [
+        ("good", [1], T1, T2, False), ("good", [1], T2, OPEN, True), ("good", [2], T1, T3, False),
+        ("bad", [1], T1, OPEN, True), ("bad", [1], T2, OPEN, True),  # two current versions that overlap
+        ("bad", [2], T2, T2, False),  # empty, and missing among the current ones
+        ("bad", [3], T1, OPEN, True),  # current, but gone from the latest extract
+    ]
+    hist = spark.createDataFrame(rows, "table_name string, key array<bigint>, valid_from timestamp, valid_to timestamp, is_current boolean")
+    seen = [("good", [1], True), ("good", [2], False), ("bad", [1], True), ("bad", [2], True), ("bad", [3], False), ("bad", [4], True)]
+    source = spark.createDataFrame(seen, "table_name string, key array<bigint>, in_latest boolean")
+    got = {r.table_name: tuple(r)[1:] for r in check_histories(hist, source).collect()}
+    assert got == {"good": (2, 1, 0, 0, 0, 0), "bad": (4, 3, 1, 1, 1, 3)}
+
+
+def test_histories_of_the_sample_tables_hold_the_invariants(spark, sf0001):
+    rows = history_invariants_check(spark, sf0001).collect()
+    assert sorted(r.table_name for r in rows) == sorted(SNAPSHOT_TABLES)
+    for r in rows:
+        src = read_table(spark, sf0001, r.table_name).dropna(subset=list(S.ENTITIES[r.table_name].keys))
+        keys = src.select(*S.ENTITIES[r.table_name].keys)
+        latest = keys.where(F.col("extracted_at") == src.agg(F.max("extracted_at")).first()[0])
+        assert (r["keys"], r.current_rows) == (keys.distinct().count(), latest.distinct().count()), r.table_name
+        assert (r.multi_current, r.overlaps, r.empty_intervals, r.stale_current) == (0, 0, 0, 0), r.table_name
