@@ -92,3 +92,13 @@ def test_type_audit_counts_kinds(spark, tmp_root):
     assert audit[("analyticsFlags.potentialBot", "boolean")] == 4
     conf = "accountMetadata.verificationStatus.verificationConfidence"
     assert (audit[(conf, "decimal")], audit[(conf, "integer")], audit[(conf, "text")]) == (1, 1, 2)
+
+
+def test_parse_by_sample_keeps_the_fields_of_the_first_record(spark, tmp_root):
+    # Made-up records: the second has another field and text where the sample has a number.
+    files = feed(spark, [("f1", A, [{"userId": 1, "username": "a"}, {"userId": "x", "username": "b", "more": 1}]), ("f2", A, [{"username": "c"}])])
+    files.write.parquet(f"{tmp_root}/detail_files.parquet")
+    parsed = P.details_parse_by_sample(spark, tmp_root)
+    assert parsed.schema["record"].dataType.simpleString() == "struct<userId:bigint,username:string>"
+    got = {(r.file_name, r.record_index): tuple(r.record) for r in parsed.collect()}
+    assert got == {("f1", 0): (1, "a"), ("f1", 1): (None, "b"), ("f2", 0): (None, "c")}

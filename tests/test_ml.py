@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from chronolake.ml import metrics as M
 from chronolake.ml.features import FEATURES, ID, LABEL
-from chronolake.ml.models import fit
+from chronolake.ml.models import BotModel, fit
 from chronolake.ml.preprocess import fit_preprocessing
 from chronolake.ml.ranking import medians, rank_by_hash, uniform_hash
 from chronolake.ml.smote import exact_neighbours, smote
@@ -167,6 +167,28 @@ def test_logistic_learns_planted_signal(spark):
     assert auc["roc_auc"] > 0.9
 
 
+@pytest.mark.parametrize(
+    "family, params",
+    [
+        ("random_forest", {"trees": 10, "depth": 4}),
+    ],
+)
+def test_tree_models_learn_repeat_and_reload(spark, tmp_root, family, params):
+    rows = feature_rows(spark, null_share=0.0)
+    prep = fit_preprocessing(rows, FEATURES)
+    train = prep.transform(rows).cache()
+    fresh = feature_rows(spark, seed=9, null_share=0.0)
+    model = fit(family, params, train, prep)
+    probs = model.score_raw(fresh)
+    auc = M.roc_auc(probs.select(F.col(LABEL).alias("label"), F.col("probability").alias("score"))).first()[0]
+    assert auc > 0.8
+    model.save(spark, f"{tmp_root}/model")
+    again = fit(family, params, train.repartition(3), prep)
+    want = {r[ID]: r["probability"] for r in probs.collect()}
+    for other in (BotModel.load(spark, f"{tmp_root}/model"), again):
+        assert {r[ID]: r["probability"] for r in other.score_raw(fresh).collect()} == pytest.approx(want, abs=1e-6)
+
+
 def test_approximate_neighbours_within_tolerance(spark):
     from chronolake.ml.smote import approx_neighbours
 
