@@ -170,6 +170,7 @@ def test_logistic_learns_planted_signal(spark):
 @pytest.mark.parametrize(
     "family, params",
     [
+        ("boosted_trees", {"trees": 5, "depth": 3, "rate": 0.3}),
         ("random_forest", {"trees": 10, "depth": 4}),
     ],
 )
