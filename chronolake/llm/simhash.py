@@ -104,7 +104,8 @@ def bucket_links(bucket: np.ndarray, bits: np.ndarray, max_bits: int) -> tuple[n
 
     Every row meets the following ones, one step further each time.  Rows of a bucket's
     largest tree soon stop looking for each other: then only the rows outside it look,
-    ahead and behind, so a dense group costs about its size and not its square.
+    ahead and behind, so a dense group costs about its size and not its square.  When
+    another tree becomes the largest, the rows of the former one look again.
     """
     distances = np.bitwise_count(bits[:, None] ^ REFERENCES[None, :]).astype(np.int8)
     order = np.lexsort((distances[:, 0], bucket))
@@ -128,8 +129,7 @@ def bucket_links(bucket: np.ndarray, bits: np.ndarray, max_bits: int) -> tuple[n
         parent = _joined(parent, left, left + step)
         if step >= 8 and not step & (step - 1):
             outside = np.flatnonzero(parent != _largest_trees(parent, number)[number])
-            ahead = np.intersect1d(ahead, outside, assume_unique=True)
-            behind = outside
+            ahead = behind = outside
         step += 1
     linked = np.flatnonzero(parent != np.arange(len(parent)))
     return order[linked], order[parent[linked]]

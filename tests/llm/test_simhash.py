@@ -68,6 +68,30 @@ def test_links_inside_buckets_match_comparing_every_pair():
         assert found == {tuple(i for i in root if root[i] == r) for r in root.values()}
 
 
+def test_groups_that_meet_late_in_a_bucket_link():
+    """The first tree of a bucket is outgrown by a second one before their only link is due."""
+    rnd = np.random.default_rng(7)
+    # All rows lie 32 bits from the first reference, so they keep their order inside the bucket.
+    apart = [sum(1 << int(bit) for bit in rnd.permutation(64)[:32]) for _ in range(81)]
+    for k, row in enumerate([0, 1, 2, 3, 40, 50, 60, 70, 80]):
+        apart[row] = sum(1 << bit for bit in [*range(2 * k, 32), *range(32, 32 + 2 * k)])
+    bits = np.array(apart, dtype=np.uint64) ^ S.REFERENCES[0]
+    links = {tuple(sorted(pair)) for pair in zip(*(x.tolist() for x in S.bucket_links(np.zeros(81, dtype=np.int64), bits, 4)))}
+    assert len(links) == 8
+
+
+def test_drifting_families_match_comparing_every_pair():
+    for seed in range(12):
+        rnd = np.random.default_rng(seed)
+        bits = list(rnd.integers(0, 2**64, 2, dtype=np.uint64))
+        while len(bits) < 200:
+            flipped = rnd.permutation(64)[: rnd.integers(3, 5)]
+            bits.append(bits[rnd.integers(0, len(bits))] ^ np.uint64(sum(1 << int(bit) for bit in flipped)))
+        bits = rnd.permutation(np.array(bits, dtype=np.uint64))
+        a, _ = S.bucket_links(np.zeros(len(bits), dtype=np.int64), bits, 4)
+        assert len(bits) - len(a) == len(set(plain_groups(dict(enumerate(bits.tolist()))).values())), seed
+
+
 def test_dense_group_gives_a_tree_of_links():
     rnd = np.random.default_rng(1)
     center = rnd.integers(0, 2**64, 1, dtype=np.uint64)
