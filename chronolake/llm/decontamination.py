@@ -96,9 +96,10 @@ def intersect(postings: np.ndarray, sizes: np.ndarray, windows: Windows, slop: i
     """(window, start) of every place where all of a window's words lie within ``slop`` of their offsets.
 
     ``postings`` are sorted keys ``term << 32 | position``; ``sizes`` has each term's
-    number of postings.  ``limit`` bounds the candidates held at once.
+    number of postings.  ``limit`` bounds the candidates held at once.  The rarest word
+    may be shifted like any other, so what matches does not depend on which one it is.
     """
-    ends = np.cumsum(sizes)
+    ends, shifts = np.cumsum(sizes), np.arange(-slop, slop + 1)
     found = []
     slices = np.arange(0, len(windows.starts), 1 << 14)
     for first in slices.tolist():
@@ -108,7 +109,7 @@ def intersect(postings: np.ndarray, sizes: np.ndarray, windows: Windows, slop: i
         order = np.argsort(rarity, axis=1, kind="stable")
         n_places = np.take_along_axis(rarity, order[:, :1], axis=1)[:, 0]
         some, terms, order, n_places = (x[n_places > 0] for x in (some, terms, order, n_places))
-        cuts = np.flatnonzero(np.diff(np.cumsum(n_places) // limit, prepend=0)).tolist()
+        cuts = np.flatnonzero(np.diff(np.cumsum(n_places * len(shifts)) // limit, prepend=0)).tolist()
         for low, high in zip([0, *cuts], [*cuts, len(some)]):
             if low == high:
                 continue
@@ -116,6 +117,7 @@ def intersect(postings: np.ndarray, sizes: np.ndarray, windows: Windows, slop: i
             rank = np.arange(len(window)) - np.repeat(np.cumsum(n_places[low:high]) - n_places[low:high], n_places[low:high])
             rarest = terms[window, order[window, 0]]
             start = (postings[ends[rarest] - sizes[rarest] + rank] & 0xFFFFFFFF) - order[window, 0]
+            window, start = np.repeat(window, len(shifts)), (start[:, None] + shifts).ravel()
             for place in range(1, windows.width):
                 offset = order[window, place]
                 term = terms[window, offset]
@@ -146,7 +148,8 @@ def search(index: DataFrame, windows: Windows, slop: int = 0) -> DataFrame:
     """One row (row, doc, n_words, phrases, near) per indexed document.
 
     ``phrases`` and ``near`` list word spans of the document with the item they come
-    from; ``near`` has those that only match with ``slop`` and is empty without it.
+    from; ``near`` has those that only match with ``slop`` and is empty without it.  An
+    exact match is no near match of its own surroundings.
     """
     shared = index.sparkSession.sparkContext.broadcast(windows)
     span_type = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("item", pa.string())]))
@@ -164,16 +167,18 @@ def search(index: DataFrame, windows: Windows, slop: int = 0) -> DataFrame:
                 found = [exact]
                 if slop:
                     window, start = intersect(postings, sizes, windows, slop)
-                    only_near = ~np.isin(window << 32 | np.maximum(start, 0), exact[0] << 32 | exact[1])
-                    found.append((window[only_near], np.maximum(start[only_near], 0)))
+                    around = (exact[0] << 32) + exact[1] + np.arange(-slop, slop + 1)[:, None]
+                    only_near = ~np.isin((window << 32) + start, around)
+                    found.append((window[only_near], start[only_near]))
                 columns = [[[] for _ in range(n_docs)] for _ in range(2)]
                 for spans, (window, start) in zip(columns, found):
-                    doc = np.searchsorted(starts, start, side="right") - 1
+                    # A near match may begin up to ``slop`` before its document.
+                    doc = np.searchsorted(starts, start + slop, side="right") - 1
                     for d in np.unique(doc).tolist():
                         mine = doc == d
                         at = start[mine] - starts[d]
                         ends = np.minimum(at + windows.lengths[window[mine]], block["n_words"][d])
-                        spans[d] = [{"start": a, "end": b, "item": windows.names[i]} for i, a, b in _spans(windows.owner[window[mine]], at, ends)]
+                        spans[d] = [{"start": a, "end": b, "item": windows.names[i]} for i, a, b in _spans(windows.owner[window[mine]], np.maximum(at, 0), ends)]
                 yield pa.RecordBatch.from_arrays(
                     [*(pa.array(block[name], pa.int64()) for name in ("rows", "docs", "n_words")), *(pa.array(spans, span_type) for spans in columns)],
                     ["row", "doc", "n_words", "phrases", "near"],
@@ -220,7 +225,7 @@ def contamination(
     for part in range(n_parts):
         rows = texts.where(F.pmod(F.xxhash64("item"), F.lit(n_parts)) == part).orderBy("item", "text").collect()
         windows = Windows([(row["item"], terms_of(row["text"])) for row in rows], width)
-        index = positional_index(docs, windows.vocabulary, width + slop, id_col, text_col)
+        index = positional_index(docs, windows.vocabulary, width + 2 * slop, id_col, text_col)
         matches = search(stored(index, folder, f"index-{part}"), windows, slop)
         found = matches if found is None else found.unionByName(matches)
     if n_parts > 1:

@@ -80,8 +80,8 @@ def document_quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def document_contamination(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Test passages found in every document."""
-    found = contamination(spark, _documents(spark, source_dir), spark.read.parquet(f"{source_dir}/benchmark.parquet"))
+    """Test passages found in every document; ``near`` has those with words moved by one place, which do not count as hits."""
+    found = contamination(spark, _documents(spark, source_dir), spark.read.parquet(f"{source_dir}/benchmark.parquet"), slop=1)
     return found.select(
         "doc_id",
         "n_words",
@@ -89,6 +89,7 @@ def document_contamination(spark: SparkSession, source_dir: str) -> DataFrame:
         F.size("items").cast("bigint").alias("n_items"),
         F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
         contaminated().alias("contaminated"),
+        "near",
     )
 
 
