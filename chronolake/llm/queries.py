@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +16,9 @@ from chronolake.llm.html_text import extract_text
 from chronolake.llm.language import label_languages, learn_languages
 from chronolake.llm.lines import without_repeated_lines
 from chronolake.llm.packing import pack_documents
+from chronolake.llm.phrases import best_per_language, collocations
+from chronolake.llm.privacy import KINDS, TERM, personal_data
+from chronolake.llm.repair import REPORT, repair_conversations
 from chronolake.llm.simhash import near_duplicate_groups
 from chronolake.llm.stats import measured
 from chronolake.llm.storage import stored
@@ -97,3 +103,59 @@ def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Main text of every page."""
     texts = extract_text(spark.read.parquet(f"{source_dir}/pages.parquet").select("page_id", "url", "html"))
     return texts.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def document_personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Personal data of every document: counts by kind, and places as ``kind:start:end``."""
+    found = personal_data(spark, _documents(spark, source_dir))
+
+    def places(keep) -> Column:
+        kept = F.filter("spans", keep)
+        return F.array_join(F.transform(kept, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    counts = (F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}") for kind in KINDS if kind != TERM)
+    values = places(lambda s: s["kind"] != TERM)
+    return found.select("doc_id", *counts, F.sha2(values.cast("binary"), 256).alias("base_sha256"), places(lambda s: F.lit(True)).alias("spans"))
+
+
+def best_phrases(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 2000 strongest collocations of each language."""
+    found = collocations(spark, _documents(spark, source_dir, "lang"))
+    return best_per_language(found, 2000).select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+
+
+def conversation_repairs(spark: SparkSession, turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Faults, repair and a digest of the repaired turns for every ``conv_id`` of ``conversations``.
+
+    A conversation without turns needs no repair: its counts are zero and nothing is left to digest.
+    """
+    plans, repaired = repair_conversations(spark, turns)
+    found = plans.join(turn_digests(repaired), "conv_id", "left")
+    counts = (F.coalesce(name, F.lit(0)).cast("bigint").alias(name) for name in REPORT if name != "n_turns")
+    nothing = F.lit(hashlib.sha256().hexdigest())
+    return conversations.select("conv_id").distinct().join(found, "conv_id", "left").select(
+        "conv_id", *counts, F.coalesce("edits", F.lit("")).alias("audit"), F.coalesce("sha256", nothing).alias("repaired_sha256")
+    )
+
+
+def turn_digests(turns: DataFrame) -> DataFrame:
+    """SHA-256 of each conversation's turns as ``role:text`` lines, fed turn by turn in the order of ``place``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, digest = None, None
+        for batch in batches:
+            ids, digests = [], []
+            for conv, place, line in zip(*(column.to_pylist() for column in batch.columns)):
+                if place == 0:
+                    if digest:
+                        ids.append(current)
+                        digests.append(digest.hexdigest())
+                    current, digest = conv, hashlib.sha256()
+                digest.update((line if place == 0 else "\n" + line).encode())
+            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(digests, pa.string())], ["conv_id", "sha256"])
+        if digest:
+            yield pa.RecordBatch.from_arrays([pa.array([current], pa.int64()), pa.array([digest.hexdigest()])], ["conv_id", "sha256"])
+
+    lines = turns.select(F.col("conv_id").cast("bigint"), "place", F.concat_ws(":", "role", "text").alias("line"))
+    ordered = lines.repartition("conv_id").sortWithinPartitions("conv_id", "place")
+    return ordered.mapInArrow(run, "conv_id bigint, sha256 string")

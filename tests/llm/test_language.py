@@ -41,7 +41,8 @@ def test_labels_and_spans(spark, docs):
     mixed = f"{SENTENCES['en']}. {SENTENCES['de'].upper()}!"
     rows = [(1, SENTENCES["de"]), (2, mixed), (3, SENTENCES["ru"]), (4, None), (5, ""), (6, "12 -- 3"), (7, "漢字"), (8, (SENTENCES["en"] + "\n") * 2000), (8, "the")]
     found = L.label_languages(docs(rows), model).collect()
-    assert [r["lang"] for r in found] == ["de", "de", "ru", "und", "und", "und", "de", "en", "en"] or found[1]["lang"] == "en"
+    assert found[1]["lang"] in ("de", "en")  # half of the words each
+    assert [r["lang"] for r in found[:1] + found[2:]] == ["de", "ru", "und", "und", "und", "de", "en", "en"]
     spans = [(mixed[s["start"] : s["end"]], s["lang"]) for s in found[1]["spans"]]
     assert spans == [(SENTENCES["en"], "en"), (SENTENCES["de"].upper(), "de")]
     assert all(0 <= r["score"] <= 1 for r in found) and found[6]["score"] < 0.5 and found[3]["spans"] == []
