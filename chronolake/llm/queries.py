@@ -113,7 +113,10 @@ def document_personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
         kept = F.filter("spans", keep)
         return F.array_join(F.transform(kept, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    counts = (F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}") for kind in KINDS if kind != TERM)
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    counts = (count(kind) for kind in KINDS if kind != TERM)
     values = places(lambda s: s["kind"] != TERM)
     return found.select("doc_id", *counts, F.sha2(values.cast("binary"), 256).alias("base_sha256"), places(lambda s: F.lit(True)).alias("spans"))
 
