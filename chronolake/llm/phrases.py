@@ -143,7 +143,7 @@ def cell_counts(rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.n
     return tuple(map(np.concatenate, zip(*found)))
 
 
-def phrase_counts(docs: DataFrame, ranking: Ranking, length: int, flush: int = 1 << 21) -> DataFrame:
+def phrase_counts(docs: DataFrame, ranking: Ranking, length: int, flush: int = 1 << 20) -> DataFrame:
     """How often phrases of ``length`` (2 or 3) words occur, as far as all their parts may be frequent.
 
     A phrase of numbered parts comes as ``code``, any other as ``lang`` and ``phrase``.
@@ -208,7 +208,7 @@ def phrase_counts(docs: DataFrame, ranking: Ranking, length: int, flush: int = 1
 
 def _marked(buckets: DataFrame) -> np.ndarray | None:
     """Bitmap of the bucket numbers in the only column of ``buckets``; there are at most ``BUCKETS``."""
-    numbers = buckets.distinct().toPandas().iloc[:, 0].to_numpy(np.int64)
+    numbers = buckets.distinct().toArrow().column(0).to_numpy()
     if not len(numbers):
         return None
     marks = np.zeros(BUCKETS, bool)
@@ -216,6 +216,21 @@ def _marked(buckets: DataFrame) -> np.ndarray | None:
     return marks
 
 
+def most_frequent(counts: DataFrame, limit: int) -> Column:
+    """Condition that holds for the rows with the highest ``n``, at most ``limit`` of them.
+
+    The bound lies between classes of ``n`` on a logarithmic scale, so that only a few
+    hundred numbers reach the driver.
+    """
+    size_class = F.floor(8 * F.log2("n"))
+    sizes = sorted((row["class"], row["count"]) for row in counts.groupBy(size_class.alias("class")).count().collect())
+    lowest, total = float("inf"), 0
+    while sizes and total + sizes[-1][1] <= limit:
+        lowest, count = sizes.pop()
+        total += count
+    return size_class >= F.lit(float(lowest))
+
+
 def _in_words(counts: DataFrame, ids: DataFrame, length: int) -> DataFrame:
     """Turn codes into ``lang`` and ``phrase``; ``ids`` has at most ``max_words`` rows."""
     named = counts
@@ -237,8 +252,8 @@ def collocations(
     docs: DataFrame,
     min_count: int = 10,
     inside: float = 0.5,
-    max_words: int = 1 << 18,
-    max_pairs: int = 1 << 20,
+    max_words: int = 1 << 17,
+    max_pairs: int = 1 << 19,
     lang_col: str = "lang",
     text_col: str = "text",
 ) -> DataFrame:
@@ -260,23 +275,24 @@ def collocations(
     totals = words.groupBy("lang").agg(F.sum("n").alias("n"))
     frequent = words.where(F.col("n") >= min_count)
 
-    top = frequent.orderBy(F.desc("n"), "lang", "phrase").limit(max_words).toPandas()
-    ranking = Ranking({lang: {w.encode(): i for i, w in group["phrase"].items()} for lang, group in top.groupby("lang")})
-    ids = stored(spark.createDataFrame(pa.table({"id": np.arange(len(top)), "lang": pa.array(top["lang"], pa.string()), "phrase": pa.array(top["phrase"], pa.string())})), folder, "ids")
-    if len(top) == max_words:
-        others = frequent.join(ids, ["lang", "phrase"], "left_anti")
-        ranking.other_words = _marked(others.select(F.crc32(F.col("phrase").cast("binary")) % BUCKETS))
+    chosen = most_frequent(frequent, max_words)
+    top = frequent.where(chosen).toArrow().sort_by([("n", "descending"), ("lang", "ascending"), ("phrase", "ascending")])
+    top = top.append_column("id", pa.array(range(len(top)), pa.int64()))
+    ids = stored(spark.createDataFrame(top.select(["id", "lang", "phrase"])), folder, "ids")
+    numbers: dict[str, dict[bytes, int]] = defaultdict(dict)
+    for batch in top.to_batches(1 << 14):
+        for lang, word, number in zip(*(batch.column(c).to_pylist() for c in ("lang", "phrase", "id"))):
+            numbers[lang][word.encode()] = number
+    ranking = Ranking(dict(numbers), _marked(frequent.where(~chosen).select(F.crc32(F.col("phrase").cast("binary")) % BUCKETS)))
 
     pairs = phrase_counts(docs, ranking, 2).where(F.col("n") >= min_count)
     pairs = stored(_in_words(pairs, ids, 2), folder, "pairs")
     numbered = pairs.where(F.col("code").isNotNull())
-    codes = numbered.orderBy(F.desc("n"), "code").limit(max_pairs).select("code", "n").toPandas()
-    order = np.argsort(codes["code"].to_numpy(np.int64))
-    ranking.pairs, ranking.pair_ranks = codes["code"].to_numpy(np.int64)[order], order
-    if len(codes) == max_pairs:
-        last = codes.iloc[-1]
-        others = numbered.where((F.col("n") < int(last["n"])) | ((F.col("n") == int(last["n"])) & (F.col("code") > int(last["code"]))))
-        ranking.other_pairs = _marked(others.select(_pair_bucket(F.col("code"))))
+    chosen = most_frequent(numbered, max_pairs)
+    codes = numbered.where(chosen).select("code", "n").toArrow().sort_by([("n", "descending"), ("code", "ascending")])["code"].to_numpy()
+    ranking.pair_ranks = np.argsort(codes)
+    ranking.pairs = codes[ranking.pair_ranks]
+    ranking.other_pairs = _marked(numbered.where(~chosen).select(_pair_bucket(F.col("code"))))
 
     triples = phrase_counts(docs, ranking, 3).where(F.col("n") >= min_count)
     triples = stored(_in_words(triples, ids, 3), folder, "triples")

@@ -37,7 +37,7 @@ def plain(docs, min_count):
     return found
 
 
-@pytest.mark.parametrize("max_words, max_pairs", [(1 << 18, 1 << 20), (6, 4), (1, 1)])
+@pytest.mark.parametrize("max_words, max_pairs", [(1 << 17, 1 << 19), (12, 9), (5, 3), (0, 0)])
 def test_equal_to_a_plain_count(spark, max_words, max_pairs):
     """Also when most frequent words and pairs have no id."""
     rnd = random.Random(3)
