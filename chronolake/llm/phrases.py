@@ -316,7 +316,13 @@ def collocations(
     return kept.join(totals, "lang").select("lang", "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
 
 
-def best_per_language(phrases: DataFrame, limit: int) -> DataFrame:
-    """The first ``limit`` phrases of each language by ``score``, then ``a``, then text, with their ``rank`` from 1."""
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    return phrases.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= limit).withColumn("rank", F.col("rank").cast("bigint"))
+def best_per_language(phrases: DataFrame, limit: int, shares: int = 64) -> DataFrame:
+    """The first ``limit`` phrases of each language by ``score``, then ``a``, then text, with their ``rank`` from 1.
+
+    Each language is first ranked in ``shares`` parts, so that one task never sorts all its phrases.
+    """
+    order = (F.desc("score"), F.desc("a"), F.col("phrase"))
+    parts = Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(shares))).orderBy(*order)
+    best = phrases.withColumn("rank", F.row_number().over(parts)).where(F.col("rank") <= limit)
+    ranked = best.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order)).cast("bigint"))
+    return ranked.where(F.col("rank") <= limit)
