@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from bisect import bisect
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -74,9 +75,14 @@ class BlockParser(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, bool, bool, bool]] = []  # tag, hidden, furniture, content
-        self.links = 0
+        self.n_open: Counter[str] = Counter()
+        self.open_blocks: list[int] = []  # where block-level tags lie in ``open``
         self.blocks = [Block(False, False)]
 
+    @property
+    def links(self) -> int:
+        return self.n_open["a"]
+
     def _state(self) -> tuple[bool, bool, bool]:
         return self.open[-1][1:] if self.open else (False, False, False)
 
@@ -85,8 +91,10 @@ class BlockParser(HTMLParser):
         self.blocks.append(Block(furniture, content))
 
     def _close(self, depth: int) -> None:
-        self.links -= sum(tag == "a" for tag, *_ in self.open[depth:])
+        self.n_open.subtract(tag for tag, *_ in self.open[depth:])
         del self.open[depth:]
+        while self.open_blocks and self.open_blocks[-1] >= depth:
+            self.open_blocks.pop()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in VOID_TAGS:
@@ -97,33 +105,34 @@ class BlockParser(HTMLParser):
             return
         ends = {"p"} if tag in BLOCK_TAGS else set()
         ends |= CLOSES.get(tag, set())
-        for depth in range(len(self.open) - 1, -1, -1):
-            name = self.open[depth][0]
-            if name in ends:
-                self._close(depth)
-                break
-            if name in BLOCK_TAGS:
-                break
+        if self.open_blocks and self.open[self.open_blocks[-1]][0] in ends:
+            self._close(self.open_blocks[-1])
         hidden, furniture, content = self._state()
         named = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role"))
         furniture |= tag in FURNITURE_TAGS or tag == "header" and not content or bool(named and tag not in ("html", "body") and FURNITURE_NAMES.search(named))
         hidden |= tag in HIDDEN_TAGS or any(name == "hidden" or name == "aria-hidden" and value == "true" for name, value in attrs)
         self.open.append((tag, hidden, furniture, content or tag in CONTENT_TAGS))
-        self.links += tag == "a"
+        self.n_open[tag] += 1
         if tag in BLOCK_TAGS:
+            self.open_blocks.append(len(self.open) - 1)
             self._new_block()
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
-        for depth in range(len(self.open) - 1, -1, -1):
-            if self.open[depth][0] == tag:
-                self._close(depth)
-                break
+        if self.n_open[tag]:
+            depth = len(self.open) - 1
+            while self.open[depth][0] != tag:
+                depth -= 1
+            self._close(depth)
         if tag in BLOCK_TAGS:
             self._new_block()
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Skip ``<![...>`` like a comment, as browsers do; by default an unknown one is an error."""
+        return self.parse_bogus_comment(i, report)
+
     def handle_data(self, data: str) -> None:
         if not self._state()[0]:
             block = self.blocks[-1]
@@ -141,7 +150,7 @@ def prose_share(text: str) -> float:
 def first_label(block: Block, text: str) -> bool | None:
     """Whether a block is content, as far as it tells by itself."""
     linked = block.link_chars / (len(text) - text.count(" "))
-    if block.furniture or linked > 0.5:
+    if linked > 0.5:
         return False
     if len(text) < SHORT:
         return None
@@ -153,7 +162,8 @@ def first_label(block: Block, text: str) -> bool | None:
 def main_text(html: str | None) -> str:
     """Content blocks of a page in order, one per line; empty for null, empty and text-free pages.
 
-    If the page marks its article, nothing outside it counts.
+    If the page marks its article, nothing outside it counts.  Page furniture is taken out
+    first, so that a heading beside it follows the text.
     """
     parser = BlockParser()
     parser.feed(html or "")
@@ -161,6 +171,7 @@ def main_text(html: str | None) -> str:
     blocks = [(block, text) for block in parser.blocks if (text := block.text())]
     if any(block.content for block, _ in blocks):
         blocks = [(block, text) for block, text in blocks if block.content]
+    blocks = [(block, text) for block, text in blocks if not block.furniture]
     keep = second_labels([first_label(block, text) for block, text in blocks], [block.content for block, _ in blocks])
     return "\n".join(text for (_, text), kept in zip(blocks, keep) if kept)
 

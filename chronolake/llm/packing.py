@@ -10,6 +10,7 @@ windows a block leaves partly empty hardly count.
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,14 +24,33 @@ from pyspark.sql import functions as F
 _PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def encoding_of(ranks: bytes) -> tiktoken.Encoding:
+#: White space too long for the pattern's look-ahead; the class is that of ``\s`` in the pattern.
+_LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{100000,}")
+
+
+class Tokenizer:
     """Byte-level BPE from the content of a rank file.
 
-    The id after the last rank belongs to the special token ``<|endoftext|>``, which
-    is recognised inside texts.
+    The id after the last rank belongs to the special token ``<|endoftext|>``, which is
+    recognised inside texts.
     """
-    merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-    return tiktoken.Encoding("ranks", pat_str=_PATTERN, mergeable_ranks=merges, special_tokens={"<|endoftext|>": len(merges)})
+
+    def __init__(self, ranks: bytes):
+        merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
+        special = {"<|endoftext|>": len(merges)}
+        self.words = tiktoken.Encoding("words", pat_str=_PATTERN, mergeable_ranks=merges, special_tokens=special)
+        self.unsplit = tiktoken.Encoding("unsplit", pat_str=r"(?s:.+)", mergeable_ranks=merges, special_tokens={})
+
+    def ids(self, text: str) -> np.ndarray:
+        """Ids of a text of any length, as little-endian unsigned 32-bit numbers."""
+        parts, at = [], 0
+        for space in _LONG_SPACE.finditer(text):
+            # The last white space belongs to what follows it.
+            end = space.end() - (space.end() < len(text))
+            parts += [self.words.encode_to_numpy(text[at : space.start()], allowed_special="all"), self.unsplit.encode_to_numpy(text[space.start() : end])]
+            at = end
+        parts.append(self.words.encode_to_numpy(text[at:], allowed_special="all"))
+        return np.concatenate(parts).astype("<u4")
 
 
 class OpenWindows:
@@ -111,7 +131,7 @@ def pack_documents(
         ranks = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        encoding, end = encoding_of(ranks.value), np.array([end_id], dtype="<u4").tobytes()
+        tokenizer, end = Tokenizer(ranks.value), np.array([end_id], dtype="<u4").tobytes()
         sequence, held = TaskContext.get().partitionId() << 40, []
 
         def packed() -> Iterator[tuple]:
@@ -121,7 +141,7 @@ def pack_documents(
 
         for batch in batches:
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                tokens = encoding.encode_to_numpy(text.as_py() or "", allowed_special="all").astype("<u4").tobytes() + end
+                tokens = tokenizer.ids(text.as_py() or "").tobytes() + end
                 n = len(tokens) // 4
                 whole = n - n % window
                 for start in range(0, whole, window):

@@ -18,11 +18,27 @@ def files():
 def test_ids_match_the_full_tokenizer(files):
     rnd = random.Random(1)
     with open(files[0], "rb") as file:
-        encoding = P.encoding_of(file.read())
+        tokenizer = P.Tokenizer(file.read())
     pieces = [*" \n\t  aabcé中'sd1½.,!<|>\x1c\x85\xa0\u2003\u200b🎉", "<|endoftext|>", " the", "'ll", "\r\n"]
     for _ in range(3000):
         text = "".join(rnd.choices(pieces, k=rnd.randint(0, 14)))
-        assert encoding.encode_to_numpy(text, allowed_special="all").tolist() == files[1].encode(text, add_special_tokens=False).ids, repr(text)
+        assert tokenizer.ids(text).tolist() == files[1].encode(text, add_special_tokens=False).ids, repr(text)
+
+
+@pytest.mark.parametrize("space", [" " * 2_000_000, "\n" * 1_100_000, "\n  \t" * 50_000, "\x85\u2003" * 60_000])
+@pytest.mark.parametrize("around", [("", ""), ("a", "b"), ("a \x1c", "\x1c.")])
+def test_ids_of_very_long_white_space(files, space, around):
+    with open(files[0], "rb") as file:
+        tokenizer = P.Tokenizer(file.read())
+    text = space.join(around)
+    assert tokenizer.ids(text).tolist() == files[1].encode(text, add_special_tokens=False).ids
+
+
+def test_windows_are_nearly_full(files, docs):
+    rnd = random.Random(4)
+    texts = [" ".join(rnd.choices(["sun", "moon"], k=rnd.randint(1, 400))) for _ in range(500)]
+    rows = P.pack_documents(docs(list(enumerate(texts))).coalesce(1), files[0], window=256).collect()
+    assert sum(r["length"] for r in rows) > 0.99 * 256 * len({r["sequence_id"] for r in rows})
 
 
 def test_each_piece_goes_to_the_tightest_open_window():

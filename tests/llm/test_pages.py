@@ -1,3 +1,6 @@
+import random
+import time
+
 import pytest
 
 from chronolake.llm import html_text as H
@@ -19,12 +22,28 @@ PROSE = "The council said that the new line will open in the spring, and that it
         ("<article><p>Tiny.</p><p>Bits.</p></article><p>Out.</p>", "Tiny.\nBits."),
         (f"<article><p>{PROSE}</p><p><a href=/x>Read the other long story about the same coast and its towns</a></p></article>", PROSE),
         ("plain < text & more <", ""),
+        (f"<article><div class=share>Share this with all of your friends</div><h1>Title</h1><p>By A. B.</p><p>{PROSE}</p></article>", f"Title\nBy A. B.\n{PROSE}"),
+        (f"<p>{PROSE}<![foo[ x ]]></p><![if !IE]><p>End.</p><![endif]>", f"{PROSE}\nEnd."),
     ],
 )
 def test_main_text(html, want):
     assert H.main_text(html) == want
 
 
+def test_unclosed_tags_take_linear_time():
+    start = time.monotonic()
+    for page in ("<b>" * 100_000 + "x", "<b>" * 50_000 + "<div>x</div></i>" * 20_000, "<li><b>" * 50_000):
+        H.main_text(page)
+    assert time.monotonic() - start < 20
+
+
+def test_broken_markup_never_fails():
+    rnd = random.Random(1)
+    pieces = ["<", ">", "!", "[", "]", "--", "<!", "<![", "]]>", "<!--", "-->", "</", "<?", "a", " ", "=", "'", '"', "&", "#", "x", ";", "<p", "<script>", "CDATA[", "doctype", "&#1114112;", "\x00"]
+    for _ in range(20_000):
+        H.main_text("".join(rnd.choices(pieces, k=rnd.randint(1, 12))))
+
+
 def test_undecided_blocks_follow_their_nearest_neighbours():
     assert H.second_labels([None, True, None, None, None, False, None], [False] * 7) == [True, True, True, True, False, False, False]
     assert H.second_labels([None, None], [True, False]) == [True, False]
