@@ -9,6 +9,8 @@ counts, then running totals over the score order are computed bucket by bucket
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -94,25 +96,26 @@ def classification_report(predicted: DataFrame, label: str = "label", prediction
     return spark.createDataFrame(rows, "class string, precision double, recall double, f1 double, support bigint")
 
 
-def _score_counts(scored: DataFrame, label: str, score: str) -> DataFrame:
-    """One row per distinct score with its positives and negatives."""
-    return scored.groupBy(F.col(score).alias("_s")).agg(
+def _score_counts(scored: DataFrame, label: str, score: str, by: Sequence[str] = ()) -> DataFrame:
+    """One row per distinct score (and ``by``) with its positives and negatives."""
+    return scored.groupBy(*by, F.col(score).alias("_s")).agg(
         F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg")
     )
 
 
-def roc_auc(scored: DataFrame, label: str = "label", score: str = "score") -> DataFrame:
-    """One row: positives, negatives and the share of (positive, negative) pairs in
-    which the positive scores higher, ties counting one half (NULL if a class is empty)."""
-    counts = value_buckets(_score_counts(scored, label, score), "_s")
-    cum = running_totals(counts, "_s", ["neg"], ties=True)
+def roc_auc(scored: DataFrame, label: str = "label", score: str = "score", by: Sequence[str] = ()) -> DataFrame:
+    """One row, or one per ``by``: positives, negatives and the share of (positive, negative)
+    pairs in which the positive scores higher, ties counting one half (NULL if a class is empty)."""
+    counts = value_buckets(_score_counts(scored, label, score, by), "_s")
+    cum = running_totals(counts, "_s", ["neg"], by, ties=True)
     # negatives strictly below a score = running negatives up to it minus its own.
-    pairs = cum.agg(
+    pairs = cum.groupBy(*by).agg(
         F.sum("pos").alias("positives"),
         F.sum("neg").alias("negatives"),
         F.sum(F.col("pos") * (F.col("cum_neg") - F.col("neg") + 0.5 * F.col("neg"))).alias("_wins"),
     )
     return pairs.select(
+        *by,
         F.coalesce("positives", F.lit(0)).cast("bigint").alias("positives"),
         F.coalesce("negatives", F.lit(0)).cast("bigint").alias("negatives"),
         F.when(

@@ -29,6 +29,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chronolake.ml.boosting import MAX_ROWS, Trees, fit_candidates, model_scores
 from chronolake.ml.features import FEATURES, LABEL
 from chronolake.ml.preprocess import Preprocessing
 
@@ -126,6 +127,8 @@ class BotModel:
 
     def probability(self, scaled: DataFrame) -> DataFrame:
         """``probability`` of class 1 for rows with scaled features."""
+        if isinstance(self.model, Trees):
+            return model_scores(scaled, FEATURES, self.model, "probability")
         out = self.model.transform(self._inputs(scaled))
         if self.calibrator is not None:
             margin = vector_to_array("rawPrediction")[1]
@@ -136,6 +139,12 @@ class BotModel:
         keep = [c for c in scaled.columns]
         return out.select(*keep, prob.alias("probability"))
 
+    def ranking(self, scaled: DataFrame) -> DataFrame:
+        """A ``score`` that orders rows like their probability; needs no calibrated margin."""
+        if self.family == "svm":
+            return self.model.transform(self._inputs(scaled)).withColumn("score", vector_to_array("rawPrediction")[1])
+        return self.probability(scaled).withColumnRenamed("probability", "score")
+
     def score_raw(self, rows: DataFrame) -> DataFrame:
         """Probabilities for unprocessed feature rows, using the saved preprocessing."""
         return self.probability(self.prep.transform(rows))
@@ -143,14 +152,17 @@ class BotModel:
     def save(self, spark, path: str) -> None:
         """Save the Spark model(s) and, as JSON, the family, parameters,
         preprocessing and feature map."""
-        self.model.save(f"{path}/model")
+        trees = isinstance(self.model, Trees)
+        if not trees:
+            self.model.write().overwrite().save(f"{path}/model")
         if self.calibrator is not None:
-            self.calibrator.save(f"{path}/calibrator")
+            self.calibrator.write().overwrite().save(f"{path}/calibrator")
         meta = {
             "family": self.family,
             "params": self.params,
             "fourier": None if self.fourier is None else {"weights": self.fourier.weights, "offsets": self.fourier.offsets},
             "prep": None if self.prep is None else json.loads(self.prep.to_json()),
+            "trees": self.model.as_lists() if trees else None,
         }
         spark.createDataFrame([(json.dumps(meta),)], "value string").coalesce(1).write.mode("overwrite").text(
             f"{path}/meta.json"
@@ -170,24 +182,37 @@ class BotModel:
             calibrator = LogisticRegressionModel.load(f"{path}/calibrator")
         fourier = FourierMap(**meta["fourier"]) if meta["fourier"] else None
         prep = Preprocessing(**meta["prep"]) if meta["prep"] else None
-        return cls(meta["family"], meta["params"], loader.load(f"{path}/model"), calibrator, fourier, prep)
+        model = Trees.from_lists(meta["trees"]) if meta["trees"] else loader.load(f"{path}/model")
+        return cls(meta["family"], meta["params"], model, calibrator, fourier, prep)
 
 
-PARTITIONS = 8
+#: Every iteration of a fit starts a task per partition, so small training sets get few.
+ROWS_PER_PARTITION = 50_000
 
 
 def fit(
-    family: str, params: dict, train: DataFrame, prep: Preprocessing | None = None, partitions: int = PARTITIONS
+    family: str,
+    params: dict,
+    train: DataFrame,
+    prep: Preprocessing | None = None,
+    rows_per_partition: int = ROWS_PER_PARTITION,
+    calibrated: bool = True,
+    task_rows: int = MAX_ROWS,
 ) -> BotModel:
     """Fit one candidate on balanced, scaled training rows (features and label).
 
-    The rows are dealt into ``partitions`` sorted partitions by their values, so a
-    rerun sees the same rows in the same order: forests draw their samples per
-    partition.  Raise it with the size of the training set.
+    The rows are dealt into sorted partitions by their values, so a rerun sees the same
+    rows in the same order: forests draw their samples per partition.  Up to ``task_rows``
+    rows are boosted by one task, more by Spark's own boosting; both follow the same rule.
+    Without ``calibrated`` a support vector machine can rank rows but gives no probability.
     """
     label = F.col(LABEL).cast("double").alias("label")
     n = max(train.count(), 1)
+    partitions = math.ceil(n / rows_per_partition)
     base = train.select(*FEATURES, label).repartition(partitions, *FEATURES).sortWithinPartitions(*FEATURES, "label")
+    if family == "boosted_trees" and n <= task_rows:
+        models = fit_candidates(base.withColumn("fold", F.lit(0)), FEATURES, "label", [params], n + 1)
+        return BotModel(family, params, models[0, 0], prep=prep)
     if family == "boosted_trees":
         est = GBTClassifier(
             featuresCol=VECTOR, labelCol="label", maxIter=params["trees"], maxDepth=params["depth"],
@@ -216,6 +241,9 @@ def fit(
             featuresCol=VECTOR, labelCol="label", regParam=1.0 / (params["C"] * n), standardization=False,
             maxIter=200, tol=1e-6,
         ).fit(inputs.cache())
+        if not calibrated:
+            inputs.unpersist()
+            return BotModel(family, params, svc, None, fourier, prep)
         margins = svc.transform(inputs).select("label", vector_to_array("rawPrediction")[1].alias("_margin"))
         calibrator = LogisticRegression(featuresCol=VECTOR, labelCol="label", regParam=0.0, maxIter=100).fit(
             _assemble(margins, ["_margin"])

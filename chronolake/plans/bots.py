@@ -147,7 +147,7 @@ def grid_search_cv(spark: SparkSession, source_dir: str) -> DataFrame:
     winners are refitted and recorded in the run table."""
     registry = _registry(spark, source_dir)
     run_ids = _latest(spark, source_dir).select("run_id").distinct()
-    scores = spark.read.option("mergeSchema", True).parquet(f"{registry}/cv_scores").join(F.broadcast(run_ids), "run_id")
+    scores = spark.read.parquet(f"{registry}/cv_scores").join(F.broadcast(run_ids), "run_id")
     return scores.select("family", "params", "cv_roc_auc", F.col("rank").cast("int"))
 
 
