@@ -10,8 +10,10 @@ Three ways to build one, all with the same result where they overlap:
   in one pass: one shuffle by key, then windows ordered by extract.  Used for
   backfills and for rebuilding from the raw layer.
 * :func:`merge_snapshot` - one load: the current rows of an existing history
-  against one new snapshot, with a single full outer join on the key.  This is
-  the operational per-load step; closed rows are passed through untouched.
+  against one new snapshot, with a single full outer join on the key; closed rows
+  are passed through untouched.
+* :func:`snapshot_delta` and :func:`history_from_deltas` - the same for a stored
+  history: a load adds one row per key that changed and rewrites nothing.
 * :func:`apply_changes` - history from a sequenced change feed, opening a new
   version only when tracked columns change and updating others in place.
 
@@ -282,6 +284,38 @@ def merge_current(
     return j.select(*keys, F.explode(F.filter(options, lambda x: x.isNotNull())).alias("_v")).select(*keys, "_v.*")
 
 
+def snapshot_delta(
+    deltas: DataFrame, snapshot: DataFrame, keys: Sequence[str], value_cols: Sequence[str], as_of: Column, close_missing: bool = True
+) -> DataFrame:
+    """What a full snapshot changes, given the deltas of the loads before it: one row per new, changed or missing key.
+
+    Columns: keys, values, ``row_hash``, ``loaded_at`` and ``opens``; a missing key has
+    no values and opens nothing.  Of the stored deltas only keys, fingerprints and load
+    times are read.
+    """
+    keys, value_cols = list(keys), list(value_cols)
+    last = deltas.groupBy(*keys).agg(F.max_by(F.struct("row_hash", "opens"), "loaded_at").alias("_last"))
+    current = last.where(F.col("_last.opens")).select(*keys, F.col("_last.row_hash").alias("_current"))
+    snapshot = one_row_per_key(snapshot.select(*keys, *value_cols), keys).withColumn("row_hash", row_hash(value_cols))
+    both = snapshot.join(current, keys, "full_outer" if close_missing else "left")
+    changed = both.where(~F.col("row_hash").eqNullSafe(F.col("_current")))
+    return changed.select(
+        *keys, *value_cols, "row_hash", as_of.cast("timestamp").alias("loaded_at"), F.col("row_hash").isNotNull().alias("opens")
+    )
+
+
+def history_from_deltas(deltas: DataFrame, keys: Sequence[str], value_cols: Sequence[str]) -> DataFrame:
+    """The history that a series of deltas amounts to: each one ends its key's version before it."""
+    following = F.lead("loaded_at").over(Window.partitionBy(*keys).orderBy("loaded_at"))
+    return deltas.withColumn("_next", following).where("opens").select(
+        *keys,
+        *value_cols,
+        F.col("loaded_at").alias("valid_from"),
+        F.coalesce("_next", open_end()).alias("valid_to"),
+        F.col("_next").isNull().alias("is_current"),
+    )
+
+
 def classify_changes(
     current: DataFrame, snapshot: DataFrame, keys: Sequence[str], value_cols: Sequence[str]
 ) -> DataFrame:

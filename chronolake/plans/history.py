@@ -210,15 +210,33 @@ def append_change_feed(spark: SparkSession, feed: DataFrame, path: str) -> DataF
     return spark.read.parquet(path)
 
 
+def update_change_feed(spark: SparkSession, source_dir: str, spec: S.EntitySpec, path: str) -> DataFrame:
+    """Bring the change table at ``path`` up to date with the extracts of a source table.
+
+    A first run compares all extracts.  Later ones read the newest extract that the
+    table covers and those after it, however many came before.
+    """
+    src = read_table(spark, source_dir, spec.table)
+    offset = 0
+    try:
+        done = spark.read.parquet(path).agg(F.max(F.struct("_commit_version", F.unix_micros("_commit_timestamp").alias("at"))).alias("_d")).first()["_d"]
+    except AnalysisException:
+        done = None
+    if done:
+        src, offset = src.where(F.col(EXTRACTED_AT) >= F.timestamp_micros(F.lit(done["at"]))), done["_commit_version"] - 1
+    cols = [c for c in src.columns if c != EXTRACTED_AT and c not in spec.keys]
+    feed = H.snapshot_changes(drop_violations(src, spec.drop_rules), spec.keys, cols, index=extract_index(src))
+    return append_change_feed(spark, feed.withColumn("_commit_version", F.col("_commit_version") + offset), path)
+
+
 def account_change_feed(spark: SparkSession, source_dir: str, change_table: str | None = None) -> DataFrame:
     """Row-level change feed of the raw accounts table, appended to a change table.
 
-    Given the path of an existing ``change_table``, a run adds only the changes of
-    extracts that the table does not cover yet.
+    Given the path of an existing ``change_table``, a run reads and adds only what the
+    table does not cover yet.
     """
     path = change_table or f"{new_workspace(spark, 'change-feed')}/accounts"
-    feed = change_feed(spark, source_dir, S.ACCOUNTS)
-    return append_change_feed(spark, feed, path)
+    return update_change_feed(spark, source_dir, S.ACCOUNTS, path)
 
 
 def advertisement_change_classes(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,7 +1,6 @@
 """Pipelines: the raw-layer manifest and the load-by-load history."""
 
 import datetime as dt
-import os
 
 import pytest
 
@@ -57,8 +56,6 @@ def test_rejected_load_leaves_history_alone_and_is_recorded(spark, broken_second
     assert rejected == [("accounts", T2, "login IS NOT NULL", 1)]
     raw = spark.read.parquet(f"{root}/bronze/accounts")
     assert [(r.account_id, r.account_name) for r in raw.collect()] == [(1, "c")]
-    closed_by_first = [p for p in os.listdir(f"{root}/silver/{S.ACCOUNTS.entity}/load=0001") if "is_current" in p]
-    assert closed_by_first == ["is_current=true"]
 
 
 def test_merged_history_equals_one_pass(spark, broken_second_load):
@@ -68,12 +65,50 @@ def test_merged_history_equals_one_pass(spark, broken_second_load):
     assert jobs.history_differences(merged.limit(1), one_pass).count() == 2
 
 
+def test_a_load_writes_what_it_changes(spark, sf0001, tmp_root):
+    """Of 400 accounts the second load changes three, drops one and adds one; the third brings one back."""
+    first = [(k, "a", "x", T1) for k in range(400)]
+    second = [(k, "b" if k < 3 else "a", "x", T2) for k in range(401) if k != 9]
+    third = [(k, name, login, T3) for k, name, login, _ in second] + [(9, "a", "x", T3)]
+    schema = read_table(spark, sf0001, "accounts").schema
+    spark.createDataFrame(_accounts(first + second + third), schema).write.parquet(f"{tmp_root}/accounts.parquet")
+    merged, _ = jobs.load_history(spark, tmp_root, S.ACCOUNTS, f"{tmp_root}/lake")
+    written = spark.read.parquet(f"{tmp_root}/lake/silver/{S.ACCOUNTS.entity}").groupBy("load").count()
+    assert {r["load"]: r["count"] for r in written.collect()} == {1: 400, 2: 5, 3: 1}
+    assert jobs.history_differences(merged, history.account_history(spark, tmp_root)).count() == 0
+
+
+def test_conflicting_rows_give_the_same_version_in_both_histories(spark, sf0001, tmp_root):
+    """Cleaning turns 'n/d' into NULL, which changes which of a key's rows comes first."""
+    rows = [(1, False, name, "x", at) for name in ("n/d", "Ann", " Zoe") for at in (T1, T2)]
+    accounts = [(k, "a", group, name, "B", "C", "u", "i", "b", login, "hidden", "m", at) for k, group, name, login, at in rows]
+    schema = read_table(spark, sf0001, "accounts").schema
+    spark.createDataFrame(accounts, schema).write.parquet(f"{tmp_root}/accounts.parquet")
+    merged = jobs.account_history_merged(spark, tmp_root)
+    assert [r["first_name"] for r in merged.collect()] == [None]
+    assert jobs.history_differences(merged, history.account_history(spark, tmp_root)).count() == 0
+
+
 def test_change_table_is_only_extended(spark, sf0001, tmp_root):
     table = f"{tmp_root}/changes"
     first = history.account_change_feed(spark, sf0001, table).count()
     assert first > 0 and history.account_change_feed(spark, sf0001, table).count() == first
 
 
+def test_change_table_built_load_by_load(spark, sf0001, tmp_root):
+    """The table grows extract by extract, one of them without any change, into the one built at once."""
+    names = {T1: "ab", T2: "ab", T3: "cb", dt.datetime(2026, 4, 1): "c"}
+    schema = read_table(spark, sf0001, "accounts").schema
+    rows = {at: _accounts([(k, name, "x", at) for k, name in enumerate(text)]) for at, text in names.items()}
+    table = f"{tmp_root}/changes"
+    for n in range(1, 5):
+        known = [row for at in list(rows)[:n] for row in rows[at]]
+        spark.createDataFrame(known, schema).write.parquet(f"{tmp_root}/{n}/accounts.parquet")
+        grown = history.account_change_feed(spark, f"{tmp_root}/{n}", table)
+    at_once = history.account_change_feed(spark, f"{tmp_root}/4", f"{tmp_root}/new")
+    assert at_once.count() == 5 and jobs.history_differences(grown, at_once).count() == 0
+
+
 def test_batch_job_publishes_reports_and_rejected_loads(spark, sf0001, tmp_root):
     tables = {(r.layer, r.table_name): r.rows for r in jobs.snapshot_history_job(spark, sf0001, tmp_root).collect()}
     assert len([t for t in tables if t[0] == "gold"]) == 5 and all(n > 0 for t, n in tables.items() if t[0] != "metrics")

@@ -41,3 +41,20 @@ def test_retype_and_typed_overwrite(spark, sf001, tmp_root):
     schema = T.StructType([T.StructField("x", T.IntegerType()), T.StructField("y", T.IntegerType())])
     typed = R.typed_overwrite(df, f"{tmp_root}/t", schema)
     assert typed.dtypes == [("x", "int"), ("y", "int")] and typed.collect()[0] == (1, 2)
+
+
+def test_lookups_by_either_id_skip_most_files(spark, sf001):
+    report = {r["table_name"]: r for r in maintenance.link_tables_clustered(spark, sf001).collect()}
+    assert set(report) == {"follows", "post_media", "post_hashtag"}
+    for table, row in report.items():
+        assert row["rows"] == read_table(spark, sf001, table).count() and 1 < row["files"] <= 16
+        assert row["first_id_share"] <= 0.5 and row["second_id_share"] <= 0.5
+
+
+def test_curve_rewrite_of_odd_tables(spark, tmp_root):
+    df = spark.createDataFrame([(None, 1), (None, None), (5, 1), (5, 1)], "a bigint, b int")
+    copy = R.curve_rewrite(df, f"{tmp_root}/few", ["a", "b"], 4)
+    assert sorted(map(tuple, copy.collect()), key=repr) == sorted(map(tuple, df.collect()), key=repr)
+    assert R.curve_rewrite(df.limit(0), f"{tmp_root}/none", ["a", "b"], 4).count() == 0
+    points = spark.range(1).select(R.interleaved([R.F.lit(5), R.F.lit(3)], 3)).first()[0]
+    assert points == 0b100111
