@@ -9,7 +9,7 @@ from chronolake.ml import boosting as B
 from chronolake.ml import metrics as M
 from chronolake.ml import selection as S
 from chronolake.ml.features import FEATURES, ID, LABEL
-from chronolake.ml.models import BotModel, fit
+from chronolake.ml.models import BotModel, FourierMap, fit
 
 GRID = {
     "boosted_trees": [{"trees": t, "depth": d, "rate": 0.2} for t in (3, 12) for d in (1, 2)],
@@ -43,6 +43,46 @@ def test_boosting_in_a_task_follows_sparks(spark):
     assert np.corrcoef(one, other)[0, 1] > 0.99 and np.abs(one - other).mean() < 0.01
 
 
+def labelled_frame(spark, x, y):
+    columns = ", ".join(f"{c} double" for c in FEATURES)
+    return spark.createDataFrame([(i, *map(float, r), int(k)) for i, (r, k) in enumerate(zip(x, y))], f"{ID} bigint, {columns}, {LABEL} int").cache()
+
+
+def test_forests_grown_in_tasks_rank_like_sparks(spark):
+    x, y = made_up_rows(1200)
+    frame = labelled_frame(spark, x, y)
+    train, rest = frame.where(F.col(ID) < 800), frame.where(F.col(ID) >= 800)
+    params, aucs = {"trees": 120, "depth": 5}, []
+    for task_rows in (1000, 0):
+        model = fit("random_forest", params, train, task_rows=task_rows)
+        assert isinstance(model.model, B.Trees) == (task_rows > 0)
+        rows = model.probability(rest).where("probability between 0 and 1").collect()
+        assert len(rows) == 400
+        aucs.append(brute_auc([r[LABEL] for r in rows], [r["probability"] for r in rows]))
+    assert aucs[0] > 0.7 and aucs[0] > aucs[1] - 0.03
+
+
+def test_forest_candidates_share_their_trees(spark, tmp_root, monkeypatch):
+    """The search grows the trees of the largest forest of each depth only, in one job for all folds."""
+    frame = labelled_frame(spark, *made_up_rows(200))
+    folds = [(None, frame.where(F.col(ID) % 2 != f), frame.where(F.col(ID) % 2 == f)) for f in range(2)]
+    grown, fit_candidates = [], B.fit_candidates
+    monkeypatch.setattr(B, "fit_candidates", lambda rows, features, label, blocks, *more: grown.append(blocks) or fit_candidates(rows, features, label, blocks, *more))
+    grid = [{"trees": t, "depth": d} for t in (60, 130) for d in (2, 3)]
+    found = S.cross_validate(S.Steps(spark, tmp_root), folds, {"random_forest": grid})
+    assert [c[2] for c in found] == grid and all(0.5 < c[3] <= 1 for c in found)
+    assert [sorted((b["depth"], b["trees"]) for b in blocks) for blocks in grown] == [[(2, 30), (2, 100), (3, 30), (3, 100)]]
+
+
+def test_fourier_features_are_computed_in_batches(spark):
+    x, y = made_up_rows(50)
+    fourier = FourierMap.draw(len(FEATURES), 0.1, dims=16)
+    mapped = labelled_frame(spark, x, y).select(ID, fourier.vector(FEATURES).alias("z"))
+    expected = np.sqrt(2 / 16) * np.cos(x @ np.array(fourier.weights).T + np.array(fourier.offsets))
+    assert np.allclose([r["z"].toArray() for r in mapped.orderBy(ID).collect()], expected)
+    assert "ArrowEvalPython" in mapped._jdf.queryExecution().toString()
+
+
 def test_candidates_rank_like_separate_fits(spark, tmp_root):
     x, y = made_up_rows(300)
     frame = spark.createDataFrame([(i, *map(float, r), int(k)) for i, (r, k) in enumerate(zip(x, y))], f"{ID} bigint, " + ", ".join(f"{c} double" for c in FEATURES) + f", {LABEL} int").cache()
