@@ -54,7 +54,7 @@ def test_forests_grown_in_tasks_rank_like_sparks(spark):
     train, rest = frame.where(F.col(ID) < 800), frame.where(F.col(ID) >= 800)
     params, aucs = {"trees": 120, "depth": 5}, []
     for task_rows in (1000, 0):
-        model = fit("random_forest", params, train, task_rows=task_rows)
+        model = fit("random_forest", params, train, forest_task_rows=task_rows)
         assert isinstance(model.model, B.Trees) == (task_rows > 0)
         rows = model.probability(rest).where("probability between 0 and 1").collect()
         assert len(rows) == 400
