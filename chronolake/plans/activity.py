@@ -16,6 +16,15 @@ from chronolake.sources.tables import read_table
 DAMPING = 0.85
 
 
+def passed_on(follows: DataFrame, scores: DataFrame) -> DataFrame:
+    """What each followed account gets from its followers: ``account_id`` and ``score`` per follow.
+
+    Scores have a row per account and are joined on every hop.  Broadcasting them would
+    send all of them through the driver each time.
+    """
+    return follows.join(scores.hint("merge"), "account_id").select(F.col("followed_id").alias("account_id"), (F.col("part") * F.col("score")).alias("score"))
+
+
 def influence_scores(accounts: DataFrame, follows: DataFrame, root: str, tolerance: float = 1e-5, hops: int = 8) -> DataFrame:
     """``account_id`` and ``influence`` of every account; the influences sum to 1.
 
@@ -33,7 +42,7 @@ def influence_scores(accounts: DataFrame, follows: DataFrame, root: str, toleran
     accounts.select("account_id").write.parquet(f"{root}/accounts")
     accounts = spark.read.parquet(f"{root}/accounts")
     followed = follows.groupBy("account_id").agg((DAMPING / F.count(F.lit(1))).alias("part"))
-    follows.join(followed, "account_id").write.parquet(f"{root}/follows")
+    follows.join(followed.hint("merge"), "account_id").write.parquet(f"{root}/follows")
     follows, own = spark.read.parquet(f"{root}/follows"), accounts.select("account_id", F.lit(1.0).alias("score"))
 
     known, later = own.withColumn("gain", F.lit(0.0)), DAMPING**hops
@@ -41,12 +50,11 @@ def influence_scores(accounts: DataFrame, follows: DataFrame, root: str, toleran
     while left > tolerance:
         scores = known.select("account_id", "score")
         for _ in range(hops):
-            passed = follows.join(scores, "account_id").select(F.col("followed_id").alias("account_id"), (F.col("part") * F.col("score")).alias("score"))
-            scores = own.unionAll(passed).groupBy("account_id").agg(F.sum("score").alias("score"))
+            scores = own.unionAll(passed_on(follows, scores)).groupBy("account_id").agg(F.sum("score").alias("score"))
         before = known.select("account_id", F.col("score").alias("old_score"), F.col("gain").alias("old_gain"))
         gain = F.col("score") - F.col("old_score")
         run += 1
-        scores.join(before, "account_id").select("account_id", "score", gain.alias("gain"), "old_gain").write.parquet(f"{root}/run={run}")
+        scores.join(before.hint("merge"), "account_id").select("account_id", "score", gain.alias("gain"), "old_gain").write.parquet(f"{root}/run={run}")
         known = spark.read.parquet(f"{root}/run={run}")
         # Gains below the precision of a score are rounding.
         real = F.col("gain") > 1e-12 * F.col("score")
@@ -69,13 +77,13 @@ def account_influence(spark: SparkSession, source_dir: str) -> DataFrame:
         state(S.FOLLOWS, columns=["status"])
         .where((F.col("status") == "active") & (F.col("follower_account_id") != F.col("followed_account_id")))
         .select(F.col("follower_account_id").alias("account_id"), F.col("followed_account_id").alias("followed_id"))
-        .join(accounts, "account_id", "left_semi")
-        .join(accounts.select(F.col("account_id").alias("followed_id")), "followed_id", "left_semi")
+        .join(accounts.hint("merge"), "account_id", "left_semi")
+        .join(accounts.select(F.col("account_id").alias("followed_id")).hint("merge"), "followed_id", "left_semi")
     )
     root = new_workspace(spark, "influence")
     scores = influence_scores(accounts, follows, root)
     followers = spark.read.parquet(f"{root}/follows").groupBy(F.col("followed_id").alias("account_id")).agg(F.count(F.lit(1)).alias("followers"))
-    return scores.join(followers, "account_id", "left").select("account_id", F.coalesce("followers", F.lit(0)).alias("followers"), "influence")
+    return scores.join(followers.hint("merge"), "account_id", "left").select("account_id", F.coalesce("followers", F.lit(0)).alias("followers"), "influence")
 
 
 # ------------------------------------------------------------------ cohorts

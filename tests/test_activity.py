@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from chronolake.plans.activity import influence_scores
+from chronolake.plans.activity import influence_scores, passed_on
 
 
 def solved(n, follows):
@@ -32,3 +32,12 @@ def test_influence_solves_its_equations(spark, tmp_root, name):
     got = np.array([influence for _, influence in sorted(map(tuple, rows))])
     assert got == pytest.approx(solved(n, follows), rel=1e-4)
     assert got.sum() == pytest.approx(1)
+
+
+def test_scores_are_not_broadcast(spark):
+    """Small here, scores grow with the accounts and pass on every hop."""
+    follows = spark.createDataFrame([(1, 2, 0.85)], "account_id bigint, followed_id bigint, part double")
+    scores = spark.createDataFrame([(1, 2.0)], "account_id bigint, score double")
+    passed = passed_on(follows, scores)
+    assert [tuple(r) for r in passed.collect()] == [(2, 1.7)]
+    assert "Broadcast" not in passed._jdf.queryExecution().toString()
