@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from test_ml import brute_auc, feature_rows
 
 from chronolake.ml import boosting as B
+from chronolake.ml import linear as L
 from chronolake.ml import metrics as M
 from chronolake.ml import selection as S
 from chronolake.ml.features import FEATURES, ID, LABEL
@@ -134,3 +135,25 @@ def test_a_stopped_search_goes_on_and_shows_when_complete(spark, tmp_root, monke
 def test_earlier_family_wins_ties(spark):
     runs = spark.createDataFrame([("svm", 3, 0.8), ("logistic", 2, 0.8), ("boosted_trees", 0, 0.7)], "family string, position int, cv_roc_auc double")
     assert S.select_best(runs).first()["family"] == "logistic"
+
+
+def test_linear_candidates_share_passes_and_rank_like_sparks(spark, tmp_root, monkeypatch):
+    """No logistic regression or support vector machine of the search is fitted on its own."""
+    frame = labelled_frame(spark, *made_up_rows(400))
+    train, rest = frame.where(F.col(ID) % 2 == 0), frame.where(F.col(ID) % 2 == 1)
+    grid = {"logistic": [{"C": 0.01}, {"C": 1}], "svm": [{"C": 0.1, "kernel": k} for k in ("rbf", "linear")]}
+    monkeypatch.setattr(S, "fit", lambda *args, **more: pytest.fail("fitted on its own"))
+    found = S.cross_validate(S.Steps(spark, tmp_root), [(None, train, rest)], grid)
+    assert [(c[0], c[2]) for c in found] == [(family, p) for family in ("logistic", "svm") for p in grid[family]]
+    for family, _, params, auc in found:
+        scored = fit(family, params, train, calibrated=False).ranking(rest).collect()
+        expected = brute_auc([r[LABEL] for r in scored], [r["score"] for r in scored])
+        assert auc == pytest.approx(expected, abs=0.01 if family == "svm" else 1e-4)
+
+
+def test_linear_fits_end_on_rows_without_numbers(spark):
+    x, y = made_up_rows(40)
+    x[:, 3] = np.nan
+    rows = labelled_frame(spark, x, y).withColumn("fold", F.lit(0))
+    for params in ({"C": 1}, {"C": 1, "kernel": "linear"}):
+        assert len(L.fit_linear(rows, FEATURES, LABEL, [params], {(0, "linear"): None})) == 1
