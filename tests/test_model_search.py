@@ -157,3 +157,24 @@ def test_linear_fits_end_on_rows_without_numbers(spark):
     rows = labelled_frame(spark, x, y).withColumn("fold", F.lit(0))
     for params in ({"C": 1}, {"C": 1, "kernel": "linear"}):
         assert len(L.fit_linear(rows, FEATURES, LABEL, [params], {(0, "linear"): None})) == 1
+
+
+def test_every_fit_has_a_task_of_its_own(spark):
+    """Also with pairs of fold and candidate whose hashes fall together."""
+    rows = spark.range(60).select((F.col("id") % 3).cast("int").alias("fold"), "id")
+    found = B.fit_each(rows, ["id"], 7, lambda group: group[["fold", "candidate"]].assign(n=len(group)).iloc[:1], "fold int, candidate int, n int")
+    tasks = found.withColumn("task", F.spark_partition_id()).collect()
+    assert sorted((r["fold"], r["candidate"], r["n"]) for r in tasks) == [(f, c, 20) for f in range(3) for c in range(7)]
+    assert len({r["task"] for r in tasks}) == 21
+
+
+def test_linear_fits_in_tasks_equal_shared_passes(spark, monkeypatch):
+    rows = labelled_frame(spark, *made_up_rows(300)).withColumn("fold", (F.col(ID) % 2).cast("int"))
+    maps = {(f, k): FourierMap.draw(len(FEATURES), 0.1, dims=8) if k == "rbf" else None for f in range(2) for k in ("rbf", "linear")}
+    for grid in ([{"C": 0.1}, {"C": 10}], [{"C": 1, "kernel": k} for k in ("rbf", "linear")]):
+        shared = L.fit_linear(rows, FEATURES, LABEL, grid, maps, task_rows=0)
+        with monkeypatch.context() as patch:
+            patch.setattr(L, "_totals", lambda *args: pytest.fail("a job for every pass"))
+            alone = L.fit_linear(rows, FEATURES, LABEL, grid, maps)
+        assert [(f.fold, f.candidate) for f in alone] == [(f.fold, f.candidate) for f in shared]
+        assert all(np.allclose(a.weights, b.weights, atol=1e-6) for a, b in zip(alone, shared))
