@@ -127,6 +127,8 @@ def test_a_stopped_search_goes_on_and_shows_when_complete(spark, tmp_root, monke
     table = S.run_table(spark, tmp_root)
     assert [(r["run_id"], r["n"]) for r in table.groupBy("run_id").agg(F.count("*").alias("n")).collect()] == [(run, 4)]
     assert S.latest_run(spark, rows, tmp_root).count() == 4
+    for family in GRID:
+        assert not spark.read.parquet(f"{tmp_root}/runs/{run}/tables/test-scores-{family}").isEmpty()
     for row in table.collect():
         scored = BotModel.load(spark, row["model_path"]).score_raw(rows).where("probability between 0 and 1")
         assert scored.count() == 160
