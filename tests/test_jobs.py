@@ -115,3 +115,11 @@ def test_batch_job_publishes_reports_and_rejected_loads(spark, sf0001, tmp_root)
     assert ("metrics", "rejected_loads") in tables
     growth = spark.read.parquet(f"{tmp_root}/gold/top_account_growth_per_year")
     assert_same(growth, duck(sf0001), reports.TOP_ACCOUNT_GROWTH_PER_YEAR_SQL)
+
+
+def test_history_differences_build_each_history_once(spark):
+    left = spark.range(5).selectExpr("id % 4 as k", "'a' as v")  # k = 0 twice
+    right = spark.range(1, 7).selectExpr("id as k", "if(id = 3, null, 'a') as v")
+    found = jobs.history_differences(left, right)
+    assert sorted(map(tuple, found.collect()), key=repr) == sorted([(0, "a", "left"), (0, "a", "left"), (3, "a", "left"), (3, None, "right"), (4, "a", "right"), (5, "a", "right"), (6, "a", "right")], key=repr)
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Range (") == 2
