@@ -123,3 +123,12 @@ def test_history_differences_build_each_history_once(spark):
     found = jobs.history_differences(left, right)
     assert sorted(map(tuple, found.collect()), key=repr) == sorted([(0, "a", "left"), (0, "a", "left"), (3, "a", "left"), (3, None, "right"), (4, "a", "right"), (5, "a", "right"), (6, "a", "right")], key=repr)
     assert found._jdf.queryExecution().optimizedPlan().toString().count("Range (") == 2
+
+
+def test_loads_shuffle_a_row_once_and_write_compact_files(spark, sf0001, tmp_root):
+    rows = read_table(spark, sf0001, "accounts").drop("extracted_at")
+    plan = jobs.one_cleaned_row_per_key(rows, S.ACCOUNTS)._jdf.queryExecution().optimizedPlan().toString()
+    assert "_cleaned" in plan.split("RepartitionByExpression")[0] and "_cleaned" not in plan.split("RepartitionByExpression")[1]
+    jobs.load_history(spark, sf0001, S.ACCOUNTS, tmp_root)
+    for folder in ("arrivals/accounts", "bronze/accounts", "staging/accounts", "silver/account_user"):
+        assert all(f.endswith(".zstd.parquet") for f in spark.read.parquet(f"{tmp_root}/{folder}").inputFiles())
