@@ -1,12 +1,14 @@
 """Quality rules: counting, dropping, the fail-rule gate and a rejected load."""
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from chronolake import specs as S
 from chronolake.operators.quality import QualityGateError, Rule, drop_violations, enforce, violation_counts
+from chronolake.plans import checks
 from chronolake.plans.history import load_entity
 
 T1, T2, T3 = (dt.datetime(2026, m, 1, 2) for m in (1, 2, 3))
@@ -48,3 +50,10 @@ def test_a_load_breaking_a_fail_rule_is_left_out(spark, tmp_root):
     assert "password" not in hist.columns
     metrics = spark.read.parquet(f"{tmp_root}/out/metrics/accounts")
     assert metrics.where(F.col("rule") == "is_group IS NOT NULL").agg(F.sum("violations")).collect()[0][0] == 0
+
+
+def test_duplicate_check_groups_rows_by_numbers(spark, sf0001):
+    plan = checks.duplicate_rows_per_extract(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    groups = [set(re.findall(r"(\w+)#", columns)) for columns in re.findall(r"Aggregate \[(.*?)\]", plan)]
+    assert {"table", "extracted_at", "key_1", "key_2", "row_1", "row_2"} in groups
+    assert not any(group & {"table_name", "key", "row"} for group in groups)
