@@ -2,10 +2,11 @@
 
 import datetime as dt
 import json
+import re
 
 import pytest
 
-from chronolake.plans import profiles, reports
+from chronolake.plans import feeds, profiles, reports
 
 ARRIVED = dt.datetime(2026, 1, 1)
 
@@ -32,3 +33,8 @@ def test_resent_records_list_changed_fields(spark, tmp_root):
         f"{tmp_root}/detail_files.parquet")
     got = sorted(map(tuple, profiles.duplicate_user_records(spark, tmp_root).collect()))
     assert got == [(7, "a.json", 1, "a.json", 0, True, ""), (7, "b.json", 1, "a.json", 1, False, "friendsCount, location")]
+
+
+def test_favourites_meet_ads_in_unmerged_partitions(spark, sf0001):
+    plan = feeds.ad_recommendations(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(xxhash64\(first_id.*REPARTITION_BY_NUM", plan)
